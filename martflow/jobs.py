@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import reports
+from martflow.operators import enrich, load, master, reports
+from martflow.session import run_dir
 from martflow.sources.tables import read_table, table_path
 
 
@@ -68,3 +69,59 @@ def revenue_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def store_quarterly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the replaceable view over the fact files and returns its rows."""
     return reports.publish_store_quarterly_sales(spark, table_path(folder, "warehouse_facts"))
+
+
+# ---------------------------------------------------------------- master data
+
+def customer_master_current(spark: SparkSession, folder: str) -> DataFrame:
+    return master.customer_master_current(read_table(spark, folder, "customers_data"))
+
+
+def product_master_current(spark: SparkSession, folder: str) -> DataFrame:
+    return master.product_master_current(read_table(spark, folder, "products_data"))
+
+
+def customer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return master.customer_version_conflicts(read_table(spark, folder, "customers_data"))
+
+
+def product_redelivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return master.product_redelivery_conflicts(read_table(spark, folder, "products_data"))
+
+
+def supplier_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return master.supplier_name_conflicts(read_table(spark, folder, "products_data"))
+
+
+# ---------------------------------------------------------------- enrichment and loads
+
+def _inputs(spark: SparkSession, folder: str):
+    return (read_table(spark, folder, "order_lines"), read_table(spark, folder, "products_data"),
+            read_table(spark, folder, "customers_data"))
+
+
+def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    lines, products, customers = _inputs(spark, folder)
+    return enrich.enrich(lines, products, customers)
+
+
+def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.unmatched(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products_data"))
+
+
+def unmatched_product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.unmatched_product_summary(read_table(spark, folder, "order_lines"),
+                                            read_table(spark, folder, "products_data"))
+
+
+def rebuild_facts_from_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a fresh fact table from all transactions in a new folder and return it."""
+    lines, products, customers = _inputs(spark, folder)
+    out = run_dir(spark, "rebuild")
+    return load.rebuild_facts(spark, lines, products, customers, f"{out}/facts",
+                              unmatched_path=f"{out}/unmatched")
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_reconciliation(read_table(spark, folder, "order_lines"),
+                                    read_table(spark, folder, "products_data"), facts(spark, folder))
