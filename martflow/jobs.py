@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import enrich, load, master, reports
+from martflow.operators import enrich, ingest, load, master, reports
+from martflow.sources import landing as feeds
 from martflow.session import run_dir
 from martflow.sources.tables import read_table, table_path
 
@@ -125,3 +126,32 @@ def rebuild_facts_from_transactions(spark: SparkSession, folder: str) -> DataFra
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_reconciliation(read_table(spark, folder, "order_lines"),
                                     read_table(spark, folder, "products_data"), facts(spark, folder))
+
+
+# ---------------------------------------------------------------- landing files
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_lines")
+
+
+def parse_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.parse_feed(_landing(spark, folder), feeds.CUSTOMERS)
+
+
+def parse_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.parse_feed(_landing(spark, folder), feeds.PRODUCTS)
+
+
+def parse_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.parse_feed(_landing(spark, folder), feeds.TRANSACTIONS)
+
+
+def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the rejected lines to a quarantine table in a new folder and returns them."""
+    out = run_dir(spark, "quarantine")
+    ingest.quarantine(spark, feeds.rejects(_landing(spark, folder)), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects")
+
+
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.file_audit(_landing(spark, folder))
