@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import enrich, ingest, load, master, reports
+from martflow.operators import analytics, enrich, ingest, load, master, reports
 from martflow.sources import landing as feeds
 from martflow.session import run_dir
 from martflow.sources.tables import read_table, table_path
@@ -155,3 +155,45 @@ def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.file_audit(_landing(spark, folder))
+
+
+# ---------------------------------------------------------------- fact summaries
+
+def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_summary(facts(spark, folder))
+
+
+def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_order_value(facts(spark, folder))
+
+
+def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_daily_revenue(facts(spark, folder))
+
+
+def customer_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_revenue_summary(facts(spark, folder))
+
+
+def supplier_yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_yearly_revenue(facts(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_price_history(facts(spark, folder))
+
+
+def product_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_monthly_growth(facts(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.basket_size_distribution(facts(spark, folder))
+
+
+def facts_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.facts_quality_audit(facts(spark, folder), read_table(spark, folder, "customers_data"))
+
+
+def time_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.time_id_mismatches(read_table(spark, folder, "order_lines"))
