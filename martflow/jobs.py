@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import analytics, enrich, ingest, load, master, reports
+from martflow.plans import catalog
 from martflow.sources import landing as feeds
 from martflow.session import run_dir
 from martflow.sources.tables import read_table, table_path
@@ -197,3 +198,12 @@ def facts_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.time_id_mismatches(read_table(spark, folder, "order_lines"))
+
+
+# ---------------------------------------------------------------- catalog export
+
+def export_customer_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customer x product catalog as CSV in a new folder and returns it read back."""
+    out = run_dir(spark, "catalog")
+    return catalog.export_catalog(spark, read_table(spark, folder, "customers_data"),
+                                  read_table(spark, folder, "products_data"), f"{out}/catalog_csv")

@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "quoteAll": "false",
     "escapeQuotes": "true",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
