@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import analytics, enrich, ingest, load, master, reports
+from martflow.operators import analytics, baskets, customers, enrich, forecast, ingest, load, master, reports, sketches
 from martflow.plans import catalog
 from martflow.sources import landing as feeds
-from martflow.session import run_dir
+from martflow.session import run_dir, shared_dir
 from martflow.sources.tables import read_table, table_path
 
 
@@ -207,3 +207,46 @@ def export_customer_product_catalog(spark: SparkSession, folder: str) -> DataFra
     out = run_dir(spark, "catalog")
     return catalog.export_catalog(spark, read_table(spark, folder, "customers_data"),
                                   read_table(spark, folder, "products_data"), f"{out}/catalog_csv")
+
+
+# ---------------------------------------------------------------- sketches, baskets, customers, forecast
+
+def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_store(facts(spark, folder))
+
+
+def approx_sale_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_sale_quantiles_by_store(facts(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(facts(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(facts(spark, folder))
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.association_rules(facts(spark, folder))
+
+
+def product_co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return baskets.co_purchase_components(facts(spark, folder))
+
+
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.similar_customers(facts(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments(facts(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.product_recommendations(facts(spark, folder))
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.store_revenue_forecast(facts(spark, folder))
