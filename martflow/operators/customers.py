@@ -1,11 +1,12 @@
 """Customer analytics: look-alike pairs, behavioural segments and product recommendations.
 
 Look-alike pairs use MinHash locality-sensitive hashing built from built-in
-expressions: each customer's product set (bounded by the catalogue) gets 128
-min-hashes, grouped into 32 bands of 4; customers sharing a band become
+expressions: each customer's product set (bounded by the catalogue) gets
+min-hashes grouped into bands of 4; customers sharing a band become
 candidates, and every candidate's Jaccard similarity is then computed exactly
-from the two sets. A pair with similarity 0.6 is found with probability
-1 - (1 - 0.6^4)^32 > 0.98, and no pair below the threshold is returned.
+from the two sets. The number of bands b is chosen so that a pair at the
+threshold t is found with probability 1 - (1 - t^4)^b >= 0.99 (29 bands for
+t = 0.6); no pair below the threshold is returned.
 
 Segments cluster recency, frequency and monetary value with Spark ML k-means;
 recommendations come from Spark ML's alternating least squares on implicit
@@ -14,16 +15,22 @@ purchase counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS = 32
 ROWS_PER_BAND = 4
 
 
+def bands_for(threshold: float, recall: float = 0.99, rows_per_band: int = ROWS_PER_BAND) -> int:
+    """Bands needed so a pair at ``threshold`` shares a band with probability >= ``recall``."""
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows_per_band)))
+
+
 def product_sets(facts: DataFrame, min_products: int = 5) -> DataFrame:
     """Each recorded customer's distinct products, for customers with at least ``min_products``."""
     return (facts.where((F.col("customer_id") != 0) & F.col("product_id").isNotNull())
@@ -31,10 +38,11 @@ def product_sets(facts: DataFrame, min_products: int = 5) -> DataFrame:
             .where(F.size("items") >= min_products))
 
 
-def similar_customers(facts: DataFrame, threshold: float = 0.6, bands: int = BANDS,
+def similar_customers(facts: DataFrame, threshold: float = 0.6, recall: float = 0.99,
                       rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Customer pairs (customer1 < customer2) whose product sets have Jaccard similarity >= threshold."""
     sets = product_sets(facts)
+    bands = bands_for(threshold, recall, rows_per_band)
     hashes = bands * rows_per_band
     signature = F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
                             lambda s: F.array_min(F.transform("items", lambda p: F.xxhash64(p, s))))
