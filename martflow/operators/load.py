@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.enrich import enrich, unmatched
+from martflow.operators.reports import growth_sql
 from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most
 from martflow.schemas import FACT_COLUMNS, FACT_KEY, ORDER_YEAR
 from martflow.sources.files import path_exists
@@ -219,3 +220,7 @@ FROM (SELECT order_date, count(*) AS lines, count(*) FILTER (WHERE NOT is_known)
       FROM t GROUP BY ALL) a
 LEFT JOIN lw ON a.order_date IS NOT DISTINCT FROM lw.order_date
 """
+
+QUARTERLY_GROWTH_AFTER_LOAD_SQL = growth_sql(
+    "order_date >= DATE '2024-01-01' AND order_date < DATE '2025-01-01'", "loaded",
+    "loaded AS (" + LOAD_FACTS_SQL + "), ")

@@ -90,11 +90,12 @@ def store_quarterly_growth(facts: DataFrame, year: int = 2019) -> DataFrame:
                        F.col("previous_revenue")).alias("growth_rate"))
 
 
-def _growth_sql(where: str) -> str:
+def growth_sql(where: str, source: str = "warehouse_facts", prelude: str = "") -> str:
+    """Quarter-on-quarter growth as SQL over ``source``; ``prelude`` adds CTEs before it."""
     return f"""
-WITH q AS (
+WITH {prelude}q AS (
   SELECT store_id, quarter(order_date) AS quarter, sum(total_sale) AS revenue
-  FROM warehouse_facts WHERE {where}
+  FROM {source} WHERE {where}
   GROUP BY ALL
 )
 SELECT c.store_id, c.quarter, c.revenue AS current_revenue, p.revenue AS previous_revenue,
@@ -106,7 +107,7 @@ FROM q c LEFT JOIN q p ON p.store_id = c.store_id AND p.quarter = c.quarter - 1
 """
 
 
-STORE_QUARTERLY_GROWTH_SQL = _growth_sql(
+STORE_QUARTERLY_GROWTH_SQL = growth_sql(
     "order_date >= DATE '2019-01-01' AND order_date < DATE '2020-01-01'")
 
 
