@@ -73,10 +73,15 @@ def load_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
 def rebuild_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
                   target: str, unmatched_path: str | None = None,
                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Replace the table at ``target`` with facts built from all the lines, as into an empty warehouse."""
+    """Build a fact table from all the lines, as into an empty warehouse, at the new folder ``target``.
+
+    The replacement is written beside the old table, never over it: the write
+    fails if ``target`` exists, and readers switch to the new folder once it is
+    complete, so a failed rebuild leaves the current table untouched.
+    """
     if unmatched_path:
         report_unmatched(lines, products, unmatched_path)
-    write_facts(new_facts(lines, products, customers, None, FACT_KEY, broadcast_rows), target, mode="overwrite")
+    write_facts(new_facts(lines, products, customers, None, FACT_KEY, broadcast_rows), target, mode="errorifexists")
     return read_facts(spark, target)
 
 
@@ -104,7 +109,7 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
     stored = read_facts(spark, target) if path_exists(spark, target) else None
     added = new_facts(considered, products, customers, stored, FACT_KEY, broadcast_rows)
     batch = f"{state}/batches/run-{uuid.uuid4().hex}"
-    added.write.mode("overwrite").parquet(batch)
+    added.write.parquet(batch)
     staged = spark.read.parquet(batch)
     write_facts(staged, target)
     if new_mark is not None:

@@ -53,7 +53,7 @@ def run_warehouse(spark: SparkSession, warehouse: str, landing: DataFrame, out:
     steps.append(("load", "facts_added", facts.count() - before))
     for name, report in REPORTS:
         path = f"{out}/reports/{name}"
-        report(facts, year).write.mode("overwrite").parquet(path)
+        report(facts, year).write.parquet(path)
         steps.append(("report", name, spark.read.parquet(path).count()))
     reports.publish_store_quarterly_sales(spark, facts_path)
     return spark.createDataFrame([(i + 1, s, n, c) for i, (s, n, c) in enumerate(steps)],

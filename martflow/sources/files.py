@@ -32,8 +32,8 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder (one file per task, each with the header line)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder at ``path`` (one file per task, each with the header line)."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -19,7 +19,7 @@ def _inputs(spark, folder):
 
 def _seed(spark, folder, name):
     out = run_dir(spark, name)
-    load.write_facts(read_table(spark, folder, "warehouse_facts"), f"{out}/facts", mode="overwrite")
+    load.write_facts(read_table(spark, folder, "warehouse_facts"), f"{out}/facts", mode="errorifexists")
     return out, f"{out}/facts"
 
 
