@@ -92,7 +92,7 @@ def customer_segments(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
                                           F.col("segment").cast("int"))
 
 
-def product_recommendations(facts: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
+def product_recommendations(facts: DataFrame, k: int = 5, seed: int = 11, light_bought: int = 100) -> DataFrame:
     """Top-k products per customer not yet bought, scored by implicit-feedback ALS.
 
     ALS needs 32-bit ids, so customers and products get dense indexes computed
@@ -107,11 +107,20 @@ def product_recommendations(facts: DataFrame, k: int = 5, seed: int = 11) -> Dat
     als = ALS(userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=16, maxIter=8,
               regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    # Asking for k more than the most products any customer bought leaves at
-    # least k unbought products per customer (when the catalogue has them).
-    most_bought = ratings.groupBy("_u").count().agg(F.max("count")).first()[0] or 0
-    wide = model.recommendForAllUsers(k + int(most_bought))
-    recs = wide.select("_u", F.posexplode("recommendations").alias("_pos", "_rec")) \
+    # A customer who bought b products needs the top k + b items to keep k
+    # unbought ones. Customers with at most ``light_bought`` products share one
+    # request of k + light_bought; the few heavier buyers (each one has at least
+    # that many rating rows, so they are bounded by the input) get k plus the
+    # largest count among them. Both are exact; neither asks every customer for
+    # the whole catalogue.
+    counts = ratings.groupBy("_u").agg(F.count(F.lit(1)).alias("_bought"))
+    light = counts.where(F.col("_bought") <= light_bought).select("_u")
+    heavy = counts.where(F.col("_bought") > light_bought)
+    most_heavy = heavy.agg(F.max("_bought")).first()[0]
+    wide = model.recommendForUserSubset(light, k + light_bought)
+    if most_heavy is not None:
+        wide = wide.unionByName(model.recommendForUserSubset(heavy.select("_u"), k + int(most_heavy)))
+    recs = wide.select("_u", F.explode("recommendations").alias("_rec")) \
         .select("_u", F.col("_rec._i").alias("_i"), F.col("_rec.rating").alias("score"))
     recs = recs.join(ratings.select("_u", "_i"), ["_u", "_i"], "left_anti")
     w = Window.partitionBy("_u").orderBy(F.desc("score"), "_i")

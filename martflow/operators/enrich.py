@@ -22,21 +22,21 @@ from martflow.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUT
 LINE_COLUMNS = ["order_id", "order_date", "product_id", "quantity", "customer_id"]
 
 
-def _products_side(lines: DataFrame, products: DataFrame, broadcast_rows: int) -> DataFrame:
+def _products_side(lines: DataFrame, products: DataFrame, broadcast_rows: int, raw: DataFrame) -> DataFrame:
     master = product_master_current(products).select("product_id", *PRODUCT_ATTRIBUTES)
     # The master has at most as many rows as the raw product table.
     if has_at_most(products, broadcast_rows):
         return lines.join(F.broadcast(master), "product_id", "inner")
-    hot = hot_keys(lines, "product_id")
+    hot = hot_keys(raw, "product_id")
     joined = skew_safe_left_join(lines, master.withColumn("_known", F.lit(True)), "product_id", hot)
     return joined.where(F.col("_known")).drop("_known")
 
 
-def _customers_side(lines: DataFrame, customers: DataFrame, broadcast_rows: int) -> DataFrame:
+def _customers_side(lines: DataFrame, customers: DataFrame, broadcast_rows: int, raw: DataFrame) -> DataFrame:
     master = customer_master_current(customers).select("customer_id", *CUSTOMER_ATTRIBUTES)
     if has_at_most(customers, broadcast_rows):
         return lines.join(F.broadcast(master), "customer_id", "left")
-    hot = hot_keys(lines, "customer_id")
+    hot = hot_keys(raw, "customer_id")
     return skew_safe_left_join(lines, master, "customer_id", hot, salt_from=["order_id", "product_id"])
 
 
@@ -50,8 +50,10 @@ def enrich(lines: DataFrame, products: DataFrame, customers: DataFrame,
     ``keep`` (for example ``received_at``) are carried along at the end.
     """
     base = lines.select(*LINE_COLUMNS, *keep)
-    with_products = _products_side(base, products, broadcast_rows)
-    with_customers = _customers_side(with_products, customers, broadcast_rows)
+    # Hot keys are sampled from the raw lines, not from a join result, so the
+    # check is one cheap scan of two columns.
+    with_products = _products_side(base, products, broadcast_rows, lines)
+    with_customers = _customers_side(with_products, customers, broadcast_rows, lines)
     total = (F.col("quantity") * F.col("product_price")).cast("decimal(18,2)")
     return with_customers.withColumn("total_sale", total).select(*FACT_COLUMNS, *keep)
 
