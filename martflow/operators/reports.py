@@ -26,15 +26,29 @@ def _money_sum(col: str, alias: str) -> F.Column:
     return F.sum(col).cast(MONEY).alias(alias)
 
 
+def _report(df: DataFrame, order: list, limit: int | None) -> DataFrame:
+    """The whole report, or with ``limit`` its first rows in the report's own order.
+
+    ``limit=5`` gives the classic five-row console report. Sort and limit stay
+    adjacent, so Spark plans a top-k (each task keeps its best rows) rather than
+    a full sort.
+    """
+    return df if limit is None else df.orderBy(*order).limit(limit)
+
+
 # ---------------------------------------------------------------- revenue by month and day type
 
-def product_revenue_by_month_daytype(facts: DataFrame, year: int = 2019) -> DataFrame:
-    """Revenue per product name, month and weekday/weekend within one year."""
-    return (facts.where(cal.in_year("order_date", year))
-            .groupBy(F.month("order_date").alias("month"),
-                     cal.day_type("order_date").alias("day_type"),
-                     "product_name")
-            .agg(_money_sum("total_sale", "total_revenue")))
+def product_revenue_by_month_daytype(facts: DataFrame, year: int = 2019, limit: int | None = None) -> DataFrame:
+    """Revenue per product name, month and weekday/weekend within one year.
+
+    Report order: month, day type, revenue descending, then product name.
+    """
+    df = (facts.where(cal.in_year("order_date", year))
+          .groupBy(F.month("order_date").alias("month"),
+                   cal.day_type("order_date").alias("day_type"),
+                   "product_name")
+          .agg(_money_sum("total_sale", "total_revenue")))
+    return _report(df, ["month", "day_type", F.desc("total_revenue"), "product_name"], limit)
 
 
 PRODUCT_REVENUE_BY_MONTH_DAYTYPE_SQL = """
@@ -57,7 +71,7 @@ def top_products(facts: DataFrame, year: int = 2019, k: int = 5) -> DataFrame:
     """
     w = Window.partitionBy("month", "day_type").orderBy(F.desc("total_revenue"),
                                                          F.asc_nulls_first("product_name"))
-    ranked = product_revenue_by_month_daytype(facts, year).withColumn("rank", F.row_number().over(w))
+    ranked = product_revenue_by_month_daytype(facts, year, None).withColumn("rank", F.row_number().over(w))
     return (ranked.where(F.col("rank") <= k)
             .select("month", "day_type", F.col("rank").cast("int"), "product_name", "total_revenue"))
 
@@ -73,7 +87,7 @@ SELECT month, day_type, rank, product_name, total_revenue FROM (
 
 # ---------------------------------------------------------------- quarter-on-quarter growth
 
-def store_quarterly_growth(facts: DataFrame, year: int = 2019) -> DataFrame:
+def store_quarterly_growth(facts: DataFrame, year: int = 2019, limit: int | None = None) -> DataFrame:
     """Quarter-on-quarter revenue growth per store within one year.
 
     The previous quarter is exactly quarter - 1 (a RANGE frame of one step), so a
@@ -84,10 +98,11 @@ def store_quarterly_growth(facts: DataFrame, year: int = 2019) -> DataFrame:
                    .agg(_money_sum("total_sale", "current_revenue")))
     prev_frame = Window.partitionBy("store_id").orderBy("quarter").rangeBetween(-1, -1)
     with_prev = per_quarter.withColumn("previous_revenue", F.sum("current_revenue").over(prev_frame).cast(MONEY))
-    return with_prev.select(
+    df = with_prev.select(
         "store_id", "quarter", "current_revenue", "previous_revenue",
         percent_change(F.col("current_revenue") - F.col("previous_revenue"),
                        F.col("previous_revenue")).alias("growth_rate"))
+    return _report(df, ["store_id", "quarter"], limit)
 
 
 def growth_sql(where: str, source: str = "warehouse_facts", prelude: str = "") -> str:
@@ -113,10 +128,11 @@ STORE_QUARTERLY_GROWTH_SQL = growth_sql(
 
 # ---------------------------------------------------------------- supplier contribution
 
-def supplier_contribution(facts: DataFrame) -> DataFrame:
+def supplier_contribution(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Sales by store, supplier and product name; names as stored, never merged."""
-    return (facts.groupBy("store_id", "store_name", "supplier_id", "supplier_name", "product_name")
-            .agg(_money_sum("total_sale", "total_sales")))
+    df = (facts.groupBy("store_id", "store_name", "supplier_id", "supplier_name", "product_name")
+          .agg(_money_sum("total_sale", "total_sales")))
+    return _report(df, ["store_id", "supplier_id", "product_name", "supplier_name", "store_name"], limit)
 
 
 SUPPLIER_CONTRIBUTION_SQL = """
@@ -127,10 +143,11 @@ FROM warehouse_facts GROUP BY ALL
 
 # ---------------------------------------------------------------- seasons and half-years
 
-def seasonal_sales(facts: DataFrame) -> DataFrame:
+def seasonal_sales(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Product-name sales by season, years pooled; a null date counts as Winter."""
-    return (facts.groupBy("product_name", cal.season("order_date").alias("season"))
-            .agg(_money_sum("total_sale", "total_sales")))
+    df = (facts.groupBy("product_name", cal.season("order_date").alias("season"))
+          .agg(_money_sum("total_sale", "total_sales")))
+    return _report(df, ["product_name", "season"], limit)
 
 
 SEASONAL_SALES_SQL = """
@@ -144,11 +161,12 @@ FROM warehouse_facts GROUP BY ALL
 """
 
 
-def half_year_sales(facts: DataFrame) -> DataFrame:
+def half_year_sales(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Revenue and units per product, stored name and half-year, years pooled."""
-    return (facts.groupBy("product_id", "product_name", cal.half_year("order_date").alias("half_year"))
-            .agg(_money_sum("total_sale", "total_revenue"),
-                 F.sum("quantity").cast("bigint").alias("total_quantity")))
+    df = (facts.groupBy("product_id", "product_name", cal.half_year("order_date").alias("half_year"))
+          .agg(_money_sum("total_sale", "total_revenue"),
+               F.sum("quantity").cast("bigint").alias("total_quantity")))
+    return _report(df, ["product_id", "half_year", "product_name"], limit)
 
 
 HALF_YEAR_SALES_SQL = """
@@ -161,7 +179,7 @@ FROM warehouse_facts GROUP BY ALL
 
 # ---------------------------------------------------------------- month-on-month volatility
 
-def revenue_volatility(facts: DataFrame) -> DataFrame:
+def revenue_volatility(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Month-on-month absolute revenue change per store and supplier id, years pooled.
 
     January does not look back to December, and the null-date month has no
@@ -173,10 +191,11 @@ def revenue_volatility(facts: DataFrame) -> DataFrame:
     prev = F.when(F.col("month").isNotNull(), F.sum("current_revenue").over(prev_frame)).cast(MONEY)
     diff = F.abs(F.col("current_revenue") - F.coalesce(F.col("_prev"), F.lit(0))).cast(MONEY)
     divisor = F.when(F.col("_prev").isNull() | (F.col("_prev") < 1), F.lit(1).cast(MONEY)).otherwise(F.col("_prev"))
-    return (monthly.withColumn("_prev", prev)
-            .withColumn("revenue_difference", diff)
-            .select("store_id", "supplier_id", "month", "current_revenue", "revenue_difference",
-                    percent_change(F.col("revenue_difference"), divisor).alias("revenue_volatility")))
+    df = (monthly.withColumn("_prev", prev)
+          .withColumn("revenue_difference", diff)
+          .select("store_id", "supplier_id", "month", "current_revenue", "revenue_difference",
+                  percent_change(F.col("revenue_difference"), divisor).alias("revenue_volatility")))
+    return _report(df, ["store_id", "supplier_id", "month"], limit)
 
 
 REVENUE_VOLATILITY_SQL = """
@@ -200,7 +219,7 @@ FROM d
 
 # ---------------------------------------------------------------- product pairs
 
-def product_affinity(facts: DataFrame) -> DataFrame:
+def product_affinity(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Number of orders holding both products, for every co-purchased pair (product1 < product2).
 
     A self-join on order_id: both sides read the same two columns and share one
@@ -211,7 +230,8 @@ def product_affinity(facts: DataFrame) -> DataFrame:
     a = lines.select("order_id", F.col("product_id").alias("product1"))
     b = lines.select("order_id", F.col("product_id").alias("product2"))
     pairs = a.join(b, "order_id").where(F.col("product1") < F.col("product2"))
-    return pairs.groupBy("product1", "product2").agg(F.count(F.lit(1)).alias("purchase_count"))
+    df = pairs.groupBy("product1", "product2").agg(F.count(F.lit(1)).alias("purchase_count"))
+    return _report(df, [F.desc("purchase_count"), "product1", "product2"], limit)
 
 
 PRODUCT_AFFINITY_SQL = """
@@ -226,7 +246,7 @@ def top_product_pairs(facts: DataFrame, k: int = 5) -> DataFrame:
     w = Window.orderBy(F.desc("purchase_count"), "product1", "product2")
     # A global top-k: Spark plans it as TakeOrderedAndProject-like local top-k
     # per partition, so only k rows per partition reach the final sort.
-    top = product_affinity(facts).orderBy(F.desc("purchase_count"), "product1", "product2").limit(k)
+    top = product_affinity(facts, limit=k)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product1", "product2", "purchase_count")
 
 
@@ -240,12 +260,13 @@ ORDER BY purchase_count DESC, product1, product2 LIMIT 5
 
 # ---------------------------------------------------------------- rollup
 
-def revenue_rollup(facts: DataFrame) -> DataFrame:
+def revenue_rollup(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Revenue rolled up over store, supplier, product and year, with its grouping level."""
     rolled = (facts.rollup("store_id", "supplier_id", "product_id", F.year("order_date").alias("year"))
               .agg(_money_sum("total_sale", "total_revenue"), F.grouping_id().alias("_gid")))
-    return rolled.select((F.lit(4) - F.bit_count("_gid")).cast("int").alias("grouping_level"),
-                         "store_id", "supplier_id", "product_id", "year", "total_revenue")
+    df = rolled.select((F.lit(4) - F.bit_count("_gid")).cast("int").alias("grouping_level"),
+                       "store_id", "supplier_id", "product_id", "year", "total_revenue")
+    return _report(df, ["store_id", "supplier_id", "product_id", "year", "grouping_level"], limit)
 
 
 REVENUE_ROLLUP_SQL = """
@@ -258,7 +279,7 @@ GROUP BY ROLLUP (store_id, supplier_id, product_id, year)
 
 # ---------------------------------------------------------------- daily spikes
 
-def revenue_spikes(facts: DataFrame, factor: int = 2) -> DataFrame:
+def revenue_spikes(facts: DataFrame, factor: int = 2, limit: int | None = None) -> DataFrame:
     """Daily product revenue flagged 'Outlier' when above factor x the product's mean day.
 
     The mean covers the product's days with sales (all stored names pooled). The
@@ -269,11 +290,12 @@ def revenue_spikes(facts: DataFrame, factor: int = 2) -> DataFrame:
     per_product = Window.partitionBy("product_id")
     total = F.sum("daily_revenue").over(per_product)
     days = F.count(F.lit(1)).over(per_product)
-    return (daily.withColumn("_total", total).withColumn("_days", days)
-            .select("product_id", "product_name", "order_date", "daily_revenue",
-                    (F.col("_total").cast("double") / F.col("_days")).alias("avg_daily_revenue"),
-                    F.when(F.col("daily_revenue") * F.col("_days") > F.lit(factor) * F.col("_total"), "Outlier")
-                    .otherwise("Normal").alias("revenue_spike_flag")))
+    df = (daily.withColumn("_total", total).withColumn("_days", days)
+          .select("product_id", "product_name", "order_date", "daily_revenue",
+                  (F.col("_total").cast("double") / F.col("_days")).alias("avg_daily_revenue"),
+                  F.when(F.col("daily_revenue") * F.col("_days") > F.lit(factor) * F.col("_total"), "Outlier")
+                  .otherwise("Normal").alias("revenue_spike_flag")))
+    return _report(df, ["product_id", "order_date", "product_name"], limit)
 
 
 REVENUE_SPIKES_SQL = """
@@ -292,10 +314,11 @@ FROM d JOIN s USING (product_id)
 
 # ---------------------------------------------------------------- quarterly store sales view
 
-def store_quarterly_sales(facts: DataFrame) -> DataFrame:
+def store_quarterly_sales(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Quarterly sales per store id and stored name, years pooled (null date: null quarter)."""
-    return (facts.groupBy("store_id", "store_name", F.quarter("order_date").alias("quarter"))
-            .agg(_money_sum("total_sale", "total_quarterly_sales")))
+    df = (facts.groupBy("store_id", "store_name", F.quarter("order_date").alias("quarter"))
+          .agg(_money_sum("total_sale", "total_quarterly_sales")))
+    return _report(df, ["store_name", "quarter", "store_id"], limit)
 
 
 STORE_QUARTERLY_SALES_SQL = """

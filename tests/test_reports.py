@@ -63,3 +63,17 @@ def test_growth_rate_rounds_half_away_from_zero(spark):
     assert got[(2, 2)] == 0.0
     assert got[(3, 2)] is None  # previous revenue zero
     assert got[(4, 2)] is None  # no first quarter
+
+
+def test_five_row_reports_follow_report_order(spark, folder):
+    facts = read_table(spark, folder, "warehouse_facts")
+    full = reports.revenue_volatility(facts).orderBy("store_id", "supplier_id", "month").collect()
+    assert reports.revenue_volatility(facts, limit=5).collect() == full[:5]
+    pairs = reports.product_affinity(facts).orderBy(F.desc("purchase_count"), "product1", "product2").collect()
+    assert reports.product_affinity(facts, limit=5).collect() == pairs[:5]
+    top = reports.top_product_pairs(facts).collect()
+    assert [(r.product1, r.product2, r.purchase_count) for r in top] == [tuple(p) for p in pairs[:5]]
+    assert [r.rank for r in top] == list(range(1, len(top) + 1))
+    for report in (reports.supplier_contribution, reports.seasonal_sales, reports.half_year_sales,
+                   reports.revenue_spikes, reports.store_quarterly_sales, reports.revenue_rollup):
+        assert len(report(facts, limit=5).collect()) == min(5, report(facts).count())
