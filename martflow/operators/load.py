@@ -14,6 +14,7 @@ stored table is the only state, a failed run can simply be run again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -90,7 +91,8 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
     """Load the lines received since the high-water mark, then advance the mark.
 
     The mark lives in the table ``{state}/marks`` (one appended row per run); a
-    run without a stored mark starts at ``since`` inclusive, later runs resume
+    run without a stored mark starts at ``since`` inclusive (naive times and
+    text are UTC), later runs resume
     strictly after the stored mark. The added rows are first written to
     ``{state}/batches/run-<id>`` and appended from there, so the returned rows
     are a stable table rather than a plan that a later read would recompute
@@ -102,7 +104,7 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
     if path_exists(spark, marks_path):
         stored_mark = spark.read.parquet(marks_path).agg(F.max("high_water_mark")).first()[0]
     if stored_mark is None:
-        considered = lines.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
+        considered = lines.where(F.col("received_at") >= F.lit(_utc_instant(since)))
     else:
         considered = lines.where(F.col("received_at") > F.lit(stored_mark))
     new_mark = considered.agg(F.max("received_at")).first()[0]
@@ -117,6 +119,13 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
     return staged.select(*FACT_COLUMNS)
 
 
+def _utc_instant(value) -> dt.datetime:
+    """A time-zone-aware instant: naive datetimes and text are read as UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def load_reconciliation(lines: DataFrame, products: DataFrame, stored: DataFrame,
                         broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per order day: lines, unmatched, already stored, duplicates and newly loaded.

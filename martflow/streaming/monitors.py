@@ -45,10 +45,12 @@ def late_lines(lines: DataFrame, allowance_days: int = 3) -> DataFrame:
     ``delay_days`` is the whole number of days from the start of the order day
     to the arrival, rounded down.
     """
-    day_start = F.col("order_date").cast("timestamp")
-    cutoff = F.timestamp_add("DAY", F.lit(1 + allowance_days), day_start)
-    delay = F.floor((F.unix_micros("received_at") - F.unix_micros(day_start)) / F.lit(86_400_000_000))
-    return (lines.where(F.col("order_date").isNotNull() & (F.col("received_at") >= cutoff))
+    # Midnight UTC of the order day as epoch microseconds, whatever the session time zone.
+    day_start = F.unix_date("order_date").cast("long") * F.lit(86_400_000_000)
+    cutoff = day_start + F.lit((1 + allowance_days) * 86_400_000_000)
+    arrival = F.unix_micros("received_at")
+    delay = F.floor((arrival - day_start) / F.lit(86_400_000_000))
+    return (lines.where(F.col("order_date").isNotNull() & (arrival >= cutoff))
             .withColumn("delay_days", delay.cast("int")))
 
 
