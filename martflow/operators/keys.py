@@ -47,21 +47,64 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
             .select(*[F.col(c) if c in keys else F.col(f"_winner.{c}").alias(c) for c in df.columns]))
 
 
+def key_ranges(keys: DataFrame, column: str, shift: int = 16, max_ranges: int = 64,
+               max_blocks: int = 100_000) -> list[tuple[int, int]] | None:
+    """At most ``max_ranges`` inclusive ranges of ``column`` covering every non-null value in ``keys``.
+
+    Values are grouped in blocks of 2^shift; adjacent blocks merge, and the
+    closest ranges merge until at most ``max_ranges`` remain. At most
+    ``max_blocks`` block numbers come to the driver; past that, None (no filter).
+    """
+    block = F.shiftright(F.col(column), shift).alias("_block")
+    rows = (keys.where(F.col(column).isNotNull()).select(block).distinct().orderBy("_block")
+            .limit(max_blocks + 1).collect())
+    if not rows or len(rows) > max_blocks:
+        return None
+    ranges: list[list[int]] = []
+    for (b,) in rows:
+        if ranges and b == ranges[-1][1] + 1:
+            ranges[-1][1] = b
+        else:
+            ranges.append([b, b])
+    while len(ranges) > max_ranges:
+        gaps = [ranges[i + 1][0] - ranges[i][1] for i in range(len(ranges) - 1)]
+        i = gaps.index(min(gaps))
+        ranges[i:i + 2] = [[ranges[i][0], ranges[i + 1][1]]]
+    return [(lo << shift, ((hi + 1) << shift) - 1) for lo, hi in ranges]
+
+
+def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """An OR of range predicates; Parquet uses it to skip row groups by their min/max."""
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | ((F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi)))
+    return cond
+
+
 def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[str],
-                     bound: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                     bound: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
+                     key_source: DataFrame | None = None) -> DataFrame:
     """The candidates whose key does not occur in ``stored`` (insert-ignore).
 
     ``bound`` is any DataFrame whose row count bounds the number of candidate
     keys (for example the raw transaction feed, which Parquet counts from
     metadata). When it is small enough, the stored keys are first reduced with a
     broadcast semi-join on the candidate keys, so the stored table is never
-    shuffled.
+    shuffled; its scan is also limited to the ranges of the first key column
+    that the candidates touch, which skips row groups of a table written
+    clustered on that column. ``key_source`` is any DataFrame holding every
+    candidate key (a superset is fine), read instead of recomputing the
+    candidates.
     """
     keys = list(keys)
     stored_keys = stored.select(*keys)
     probe = candidates if bound is None else bound
     if has_at_most(probe, broadcast_rows):
-        candidate_keys = candidates.select(*keys).dropDuplicates(keys)
+        source = candidates if key_source is None else key_source
+        candidate_keys = source.select(*keys).dropDuplicates(keys)
+        ranges = key_ranges(source, keys[0])
+        if ranges:
+            stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)
         # hits is a subset of the candidate keys, so its size has the same bound.
         return candidates.join(F.broadcast(hits), keys, "left_anti")

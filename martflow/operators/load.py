@@ -45,13 +45,19 @@ def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, store
     winners = first_per_key(candidates, keys, load_order(keys))
     if stored is not None:
         # The raw line count bounds the candidate keys without computing them.
-        winners = drop_stored_keys(winners, stored, keys, bound=lines, broadcast_rows=broadcast_rows)
+        winners = drop_stored_keys(winners, stored, keys, bound=lines, broadcast_rows=broadcast_rows,
+                                   key_source=lines)
     return winners.select(*FACT_COLUMNS)
 
 
 def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:
-    """Write fact rows partitioned by order year (null dates go to the null partition)."""
+    """Write fact rows partitioned by order year (null dates go to the null partition).
+
+    Rows are sorted by order id inside each task, so every file's row groups
+    cover narrow order-id ranges and key lookups can skip most of them.
+    """
     (facts.select(*FACT_COLUMNS).withColumn(ORDER_YEAR, F.year("order_date"))
+     .sortWithinPartitions(ORDER_YEAR, "order_id")
      .write.mode(mode).partitionBy(ORDER_YEAR).parquet(path))
 
 

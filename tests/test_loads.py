@@ -129,3 +129,14 @@ def test_first_received_line_wins(spark):
     assert list(load.new_facts(lines, products, customers, None).columns) == FACT_COLUMNS
     assert normalized(load.new_facts(lines.repartition(3), products, customers, None).collect()) == \
         normalized(got.values())
+
+
+def test_key_ranges_cover_every_key(spark):
+    from martflow.operators.keys import in_ranges, key_ranges
+    # Made-up ids: clustered runs, a far outlier and a null.
+    ids = [5, 6, 70_000, 70_001, 1_000_000_000, None] + list(range(200_000, 200_000 + 300_000, 977))
+    df = spark.createDataFrame([(i,) for i in ids], "order_id long")
+    ranges = key_ranges(df, "order_id", max_ranges=4)
+    assert 1 <= len(ranges) <= 4
+    assert all(any(lo <= i <= hi for lo, hi in ranges) for i in ids if i is not None)
+    assert df.where(in_ranges("order_id", ranges)).count() == len(ids) - 1
