@@ -151,3 +151,14 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, hot: Sequen
     salted_right = right.withColumn("_salt", F.explode(copies))
     joined = salted_left.join(salted_right, [key, "_salt"], "left")
     return joined.select(*left.columns, *right_cols)
+
+
+def insert_ignore(incoming: DataFrame, existing: DataFrame, keys: Sequence[str],
+                  order_by: Sequence[str] | None = None, bound: DataFrame | None = None) -> DataFrame:
+    """The rows an insert-ignore of ``incoming`` into ``existing`` adds.
+
+    Stored rows win over incoming ones; among incoming rows sharing a new key
+    the one smallest in ``order_by`` (then in the other columns) wins.
+    """
+    order = list(order_by) if order_by else [c for c in incoming.columns if c not in keys]
+    return drop_stored_keys(first_per_key(incoming, keys, order), existing, keys, bound=bound or incoming)
