@@ -11,6 +11,7 @@ the lines (a shared walk-in account, say) are salted, and null ids are spread.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +23,53 @@ from martflow.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUT
 LINE_COLUMNS = ["order_id", "order_date", "product_id", "quantity", "customer_id"]
 
 
-def _products_side(lines: DataFrame, products: DataFrame, broadcast_rows: int, raw: DataFrame) -> DataFrame:
-    master = product_master_current(products).select("product_id", *PRODUCT_ATTRIBUTES)
-    # The master has at most as many rows as the raw product table.
-    if has_at_most(products, broadcast_rows):
-        return lines.join(F.broadcast(master), "product_id", "inner")
-    hot = hot_keys(raw, "product_id")
-    joined = skew_safe_left_join(lines, master.withColumn("_known", F.lit(True)), "product_id", hot)
-    return joined.where(F.col("_known")).drop("_known")
+@dataclass(frozen=True)
+class Masters:
+    """Current product and customer rows, with whether each passed the broadcast bound."""
+    products: DataFrame
+    customers: DataFrame
+    products_small: bool
+    customers_small: bool
 
 
-def _customers_side(lines: DataFrame, customers: DataFrame, broadcast_rows: int, raw: DataFrame) -> DataFrame:
-    master = customer_master_current(customers).select("customer_id", *CUSTOMER_ATTRIBUTES)
-    if has_at_most(customers, broadcast_rows):
-        return lines.join(F.broadcast(master), "customer_id", "left")
-    hot = hot_keys(raw, "customer_id")
-    return skew_safe_left_join(lines, master, "customer_id", hot, salt_from=["order_id", "product_id"])
+def prepare_masters(products: DataFrame, customers: DataFrame, broadcast_rows: int = BROADCAST_ROWS,
+                    cache: bool = False) -> Masters:
+    """Build the current masters once (for example once per stream, not once per micro-batch).
+
+    Each master has at most as many rows as its raw table, so the bounded
+    row-count check on the raw table is the proof for broadcasting it. With
+    ``cache`` the masters that passed the bound are kept in executor memory
+    (they are small by that proof; a lost executor recomputes them).
+    """
+    product_master = product_master_current(products).select("product_id", *PRODUCT_ATTRIBUTES)
+    customer_master = customer_master_current(customers).select("customer_id", *CUSTOMER_ATTRIBUTES)
+    products_small = has_at_most(products, broadcast_rows)
+    customers_small = has_at_most(customers, broadcast_rows)
+    if cache and products_small:
+        product_master = product_master.cache()
+    if cache and customers_small:
+        customer_master = customer_master.cache()
+    return Masters(product_master, customer_master, products_small, customers_small)
+
+
+def enrich_with(lines: DataFrame, masters: Masters, keep: Sequence[str] = ()) -> DataFrame:
+    """``enrich`` against prepared masters."""
+    base = lines.select(*LINE_COLUMNS, *keep)
+    # Hot keys are sampled from the raw lines, not from a join result, so the
+    # check is one cheap scan of two columns.
+    if masters.products_small:
+        with_products = base.join(F.broadcast(masters.products), "product_id", "inner")
+    else:
+        known = masters.products.withColumn("_known", F.lit(True))
+        joined = skew_safe_left_join(base, known, "product_id", hot_keys(lines, "product_id"))
+        with_products = joined.where(F.col("_known")).drop("_known")
+    if masters.customers_small:
+        with_customers = with_products.join(F.broadcast(masters.customers), "customer_id", "left")
+    else:
+        with_customers = skew_safe_left_join(with_products, masters.customers, "customer_id",
+                                             hot_keys(lines, "customer_id"), salt_from=["order_id", "product_id"])
+    total = (F.col("quantity") * F.col("product_price")).cast("decimal(18,2)")
+    return with_customers.withColumn("total_sale", total).select(*FACT_COLUMNS, *keep)
 
 
 def enrich(lines: DataFrame, products: DataFrame, customers: DataFrame,
@@ -49,13 +81,7 @@ def enrich(lines: DataFrame, products: DataFrame, customers: DataFrame,
     kept, repeats included. ``total_sale`` is quantity x price, exact. Columns in
     ``keep`` (for example ``received_at``) are carried along at the end.
     """
-    base = lines.select(*LINE_COLUMNS, *keep)
-    # Hot keys are sampled from the raw lines, not from a join result, so the
-    # check is one cheap scan of two columns.
-    with_products = _products_side(base, products, broadcast_rows, lines)
-    with_customers = _customers_side(with_products, customers, broadcast_rows, lines)
-    total = (F.col("quantity") * F.col("product_price")).cast("decimal(18,2)")
-    return with_customers.withColumn("total_sale", total).select(*FACT_COLUMNS, *keep)
+    return enrich_with(lines, prepare_masters(products, customers, broadcast_rows), keep)
 
 
 ENRICH_TRANSACTIONS_SQL = """

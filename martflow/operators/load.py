@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.enrich import enrich, unmatched
+from martflow.operators.enrich import Masters, enrich_with, prepare_masters, unmatched
 from martflow.operators.reports import growth_sql
 from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most
 from martflow.schemas import FACT_COLUMNS, FACT_KEY, ORDER_YEAR
@@ -37,11 +37,16 @@ def load_order(keys: Sequence[str]) -> list[str]:
 
 
 def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, stored: DataFrame | None,
-              keys: Sequence[str] = FACT_KEY, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The fact rows a load adds: one per key not yet in ``stored`` (None: empty table)."""
+              keys: Sequence[str] = FACT_KEY, broadcast_rows: int = BROADCAST_ROWS,
+              masters: Masters | None = None) -> DataFrame:
+    """The fact rows a load adds: one per key not yet in ``stored`` (None: empty table).
+
+    ``masters`` (from ``prepare_masters``) replaces ``products`` and ``customers``
+    when given, so a stream builds them once.
+    """
     keys = list(keys)
-    candidates = enrich(lines, products, customers, keep=["received_at", "time_id"],
-                        broadcast_rows=broadcast_rows)
+    masters = masters or prepare_masters(products, customers, broadcast_rows)
+    candidates = enrich_with(lines, masters, keep=["received_at", "time_id"])
     winners = first_per_key(candidates, keys, load_order(keys))
     if stored is not None:
         # The raw line count bounds the candidate keys without computing them.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import ingest
-from martflow.operators.enrich import enrich
+from martflow.operators.enrich import enrich_with, prepare_masters
 from martflow.operators.keys import drop_stored_keys, first_per_key
 from martflow.operators.load import new_facts, write_facts
 from martflow.schemas import FACT_COLUMNS, FACT_KEY
@@ -63,10 +63,12 @@ def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, cus
     already stored is skipped, so the final table equals a batch load of all
     lines. ``on_added`` hooks get each batch's added rows (staged, stable).
     """
+    masters = prepare_masters(products, customers, cache=True)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         def compute() -> DataFrame:
             stored = read_facts(spark, target) if path_exists(spark, target) else None
-            return new_facts(batch, products, customers, stored)
+            return new_facts(batch, products, customers, stored, masters=masters)
         staged, replay = _staged_batch(spark, state, batch_id, compute)
         to_append = drop_stored_keys(staged, read_facts(spark, target), FACT_KEY) if replay else staged
         write_facts(to_append, target)
@@ -103,13 +105,15 @@ def stream_landing_to_facts(spark: SparkSession, landing: DataFrame, products: D
     then line number, wins. The added rows of every batch stay in
     ``{state}/staged``.
     """
+    masters = prepare_masters(products, customers, cache=True)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("feed") == feeds.TRANSACTIONS.name)
         ingest.quarantine(spark, feeds.rejects(lines), f"{state}/quarantine")
 
         def compute() -> DataFrame:
             parsed = feeds.parse_feed(lines, feeds.TRANSACTIONS)
-            enriched = enrich(parsed, products, customers, keep=["file_name", "line_no"])
+            enriched = enrich_with(parsed, masters, keep=["file_name", "line_no"])
             winners = first_per_key(enriched, FACT_KEY, ["file_name", "line_no"])
             if path_exists(spark, target):
                 winners = drop_stored_keys(winners, read_facts(spark, target), FACT_KEY, bound=lines)
@@ -117,7 +121,7 @@ def stream_landing_to_facts(spark: SparkSession, landing: DataFrame, products: D
 
         staged, replay = _staged_batch(spark, state, batch_id, compute)
         parsed = feeds.parse_feed(lines, feeds.TRANSACTIONS)
-        known = products.select("product_id").distinct()
+        known = masters.products.select("product_id")
         parsed.join(known, "product_id", "left_anti").write.mode("overwrite") \
             .parquet(f"{state}/unmatched/batch_id={batch_id}")
         to_append = drop_stored_keys(staged, read_facts(spark, target), FACT_KEY) if replay else staged
