@@ -102,7 +102,8 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
     if has_at_most(probe, broadcast_rows):
         source = candidates if key_source is None else key_source
         candidate_keys = source.select(*keys).dropDuplicates(keys)
-        ranges = key_ranges(source, keys[0])
+        integral = dict(source.dtypes).get(keys[0]) in ("bigint", "int", "smallint", "tinyint")
+        ranges = key_ranges(source, keys[0]) if integral else None
         if ranges:
             stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)

@@ -224,7 +224,9 @@ def product_affinity(facts: DataFrame, limit: int | None = None) -> DataFrame:
 
     A self-join on order_id: both sides read the same two columns and share one
     shuffle by order_id (Spark reuses the exchange); the pair counts are then
-    combined map-side before the shuffle on the pair.
+    combined map-side before the shuffle on the pair. An order holds at most
+    one row per product, so its group is bounded by the catalogue; adaptive
+    execution splits an oversized order partition across tasks.
     """
     lines = facts.select("order_id", "product_id")
     a = lines.select("order_id", F.col("product_id").alias("product1"))

@@ -81,8 +81,8 @@ def _anti_null_safe(rows: DataFrame, stored: DataFrame) -> DataFrame:
     # A null product id is one key value here: compare (is null, value or 0) pairs.
     keyed = []
     for k in FACT_KEY:
-        keyed += [F.col(k).isNull().alias(f"_{k}_null"), F.coalesce(F.col(k), F.lit(0)).alias(f"_{k}_val")]
-    names = [f"_{k}_{p}" for k in FACT_KEY for p in ("null", "val")]
+        keyed += [F.coalesce(F.col(k), F.lit(0)).alias(f"_{k}_val"), F.col(k).isNull().alias(f"_{k}_null")]
+    names = [f"_{k}_{p}" for k in FACT_KEY for p in ("val", "null")]
     left = rows.select("*", *keyed)
     right = stored.select(*keyed)
     return drop_stored_keys(left, right, names).drop(*names)
