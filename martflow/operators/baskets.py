@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.keys import BROADCAST_ROWS, has_at_most
 from martflow.operators.reports import product_affinity
+from martflow.session import shared_dir
 
 
 def baskets(facts: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def co_purchase_components(facts: DataFrame, min_orders: int = 20) -> DataFrame:
     loop ends when no label changes and every product holds the smallest id of
     its component. The labels are checkpointed each round.
     """
+    shared_dir(facts.sparkSession)  # the checkpoints below go to the shared checkpoint folder
     pairs = product_affinity(facts).where(F.col("purchase_count") >= min_orders)
     edges = (pairs.select(F.col("product1").alias("src"), F.col("product2").alias("dst"))
              .union(pairs.select(F.col("product2").alias("src"), F.col("product1").alias("dst")))
