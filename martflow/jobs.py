@@ -249,3 +249,11 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.store_revenue_forecast(facts(spark, folder))
+
+
+def supplier_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.supplier_share_of_store(facts(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(facts(spark, folder))

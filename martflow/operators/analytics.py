@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.calendar import month_index
+from martflow.operators.keys import BROADCAST_ROWS, has_at_most, hot_keys, skew_safe_left_join
 
 MONEY = "decimal(28,2)"
 
@@ -154,11 +155,17 @@ def facts_quality_audit(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Suspicious fact rows per year: missing customers or names, zero quantities, bad totals.
 
     Whether a customer id is known is decided by joining the distinct known ids
-    (a semi-join result, one row per id), never by collecting them.
+    (broadcast after a bounded size check, else a salted shuffle join), never
+    by collecting them.
     """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
-    tagged = facts.join(known, "customer_id", "left")
+    if has_at_most(customers, BROADCAST_ROWS):
+        tagged = facts.join(F.broadcast(known), "customer_id", "left")
+    else:
+        # Customer 0 and shared accounts can hold a large share of the rows: salt them.
+        tagged = skew_safe_left_join(facts, known, "customer_id", hot_keys(facts, "customer_id"),
+                                     salt_from=["order_id", "product_id"])
     unknown = (F.col("customer_id") != 0) & F.col("_known").isNull()
     bad_total = ~(F.col("total_sale") == (F.col("quantity") * F.col("product_price")))
     return (tagged.groupBy(F.year("order_date").alias("year"))
@@ -193,3 +200,72 @@ TIME_ID_MISMATCHES_SQL = """
 SELECT * FROM order_lines
 WHERE order_date IS NOT NULL AND (trim(time_id) IS NULL OR trim(time_id) <> strftime(order_date, '%Y%m%d'))
 """
+
+
+def supplier_share_of_store(facts: DataFrame) -> DataFrame:
+    """Each supplier id's share of its store's revenue per year, with its rank in the store-year.
+
+    The supplier contribution report gives amounts; this gives the shares
+    behind "which suppliers drive each store's revenue". Undated rows are left
+    out. share = supplier revenue / store revenue (null when the store's
+    revenue is zero); rank 1 is the largest revenue, ties by supplier id.
+    """
+    per_supplier = (facts.where(F.col("order_date").isNotNull())
+                    .groupBy("store_id", F.year("order_date").alias("year"), "supplier_id")
+                    .agg(F.sum("total_sale").cast(MONEY).alias("revenue")))
+    store_year = Window.partitionBy("store_id", "year")
+    ranked = Window.partitionBy("store_id", "year").orderBy(F.desc("revenue"), "supplier_id")
+    store_revenue = F.sum("revenue").over(store_year)
+    return per_supplier.select(
+        "store_id", "year", "supplier_id", "revenue",
+        F.when(store_revenue != 0, F.col("revenue").cast("double") / store_revenue.cast("double")).alias("share"),
+        F.row_number().over(ranked).cast("int").alias("rank"))
+
+
+SUPPLIER_SHARE_OF_STORE_SQL = """
+WITH s AS (
+  SELECT store_id, year(order_date) AS year, supplier_id, sum(total_sale) AS revenue
+  FROM warehouse_facts WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT store_id, year, supplier_id, revenue,
+       CASE WHEN sum(revenue) OVER w <> 0 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER w AS DOUBLE) END
+         AS share,
+       CAST(row_number() OVER (PARTITION BY store_id, year ORDER BY revenue DESC, supplier_id) AS INTEGER) AS rank
+FROM s WINDOW w AS (PARTITION BY store_id, year)
+"""
+
+
+def customer_cohort_retention(facts: DataFrame) -> DataFrame:
+    """Monthly cohorts: of the customers whose first order fell in a month, how many ordered n months later.
+
+    Customer 0 (none recorded) and undated rows are left out. One row per
+    (cohort month, months since) with at least one active customer; month 0
+    is the cohort itself. Customer-month activity is first reduced to distinct
+    (customer, month) pairs, so the cohort join works on small rows and never
+    groups a customer's raw lines in one task.
+    """
+    active = (facts.where((F.col("customer_id") != 0) & F.col("order_date").isNotNull())
+              .select("customer_id", month_index("order_date").alias("m")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    joined = active.join(first, "customer_id")
+    counts = (joined.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort", F.col("customers").alias("_size"))
+    return (counts.join(sizes, "cohort")
+            .select((F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
+                    (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                    F.col("months_since").cast("int"), "customers",
+                    (F.col("customers") / F.col("_size")).alias("retention")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m
+  FROM warehouse_facts WHERE customer_id <> 0 AND order_date IS NOT NULL
+), f AS (SELECT customer_id, min(m) AS cohort FROM a GROUP BY ALL),
+c AS (SELECT cohort, m - cohort AS months_since, count(*) AS customers FROM a JOIN f USING (customer_id) GROUP BY ALL)
+SELECT CAST(c.cohort // 12 AS INTEGER) AS cohort_year, CAST(c.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(c.months_since AS INTEGER) AS months_since, c.customers,
+       c.customers / s.customers AS retention
+FROM c JOIN c s ON s.cohort = c.cohort AND s.months_since = 0
+"""

@@ -16,6 +16,8 @@ FACT_CASES = [
     (a.product_price_history, a.PRODUCT_PRICE_HISTORY_SQL),
     (a.product_monthly_growth, a.PRODUCT_MONTHLY_GROWTH_SQL),
     (a.basket_size_distribution, a.BASKET_SIZE_DISTRIBUTION_SQL),
+    (a.supplier_share_of_store, a.SUPPLIER_SHARE_OF_STORE_SQL),
+    (a.customer_cohort_retention, a.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
