@@ -19,52 +19,64 @@ from martflow.sources.tables import read_table, table_path
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact table, as its 14 columns."""
     return read_table(spark, folder, "warehouse_facts")
 
 
 # ---------------------------------------------------------------- reports
 
 def product_revenue_by_month_daytype(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product name, month and weekday/weekend within one year."""
     return reports.product_revenue_by_month_daytype(facts(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The k highest-revenue product names per month and day type in one year."""
     return reports.top_products(facts(spark, folder))
 
 
 def store_quarterly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter-on-quarter revenue growth per store within one year."""
     return reports.store_quarterly_growth(facts(spark, folder))
 
 
 def supplier_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by store, supplier and product name; names as stored, never merged."""
     return reports.supplier_contribution(facts(spark, folder))
 
 
 def seasonal_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-name sales by season, years pooled; a null date counts as Winter."""
     return reports.seasonal_sales(facts(spark, folder))
 
 
 def revenue_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month absolute revenue change per store and supplier id, years pooled."""
     return reports.revenue_volatility(facts(spark, folder))
 
 
 def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of orders holding both products, for every co-purchased pair (product1 < product2)."""
     return reports.product_affinity(facts(spark, folder))
 
 
 def top_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The k pairs bought together most often; ties by product1, then product2."""
     return reports.top_product_pairs(facts(spark, folder))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rolled up over store, supplier, product and year, with its grouping level."""
     return reports.revenue_rollup(facts(spark, folder))
 
 
 def half_year_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per product, stored name and half-year, years pooled."""
     return reports.half_year_sales(facts(spark, folder))
 
 
 def revenue_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily product revenue flagged 'Outlier' when above factor x the product's mean day."""
     return reports.revenue_spikes(facts(spark, folder))
 
 
@@ -76,22 +88,27 @@ def store_quarterly_sales(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- master data
 
 def customer_master_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer id: the earliest load; ties by name, then gender (nulls first)."""
     return master.customer_master_current(read_table(spark, folder, "customers_data"))
 
 
 def product_master_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product id: the earliest load; ties by the other columns in table order."""
     return master.product_master_current(read_table(spark, folder, "products_data"))
 
 
 def customer_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers loaded with at least two distinct (name, gender) pairs."""
     return master.customer_version_conflicts(read_table(spark, folder, "customers_data"))
 
 
 def product_redelivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products delivered with at least two distinct prices (null counts as a price)."""
     return master.product_redelivery_conflicts(read_table(spark, folder, "products_data"))
 
 
 def supplier_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier ids that carry two or more names in the current product master."""
     return master.supplier_name_conflicts(read_table(spark, folder, "products_data"))
 
 
@@ -103,15 +120,18 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines whose product is in the product master, with the 14 fact columns."""
     lines, products, customers = _inputs(spark, folder)
     return enrich.enrich(lines, products, customers)
 
 
 def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines whose product id is null or in no product row; columns unchanged."""
     return enrich.unmatched(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products_data"))
 
 
 def unmatched_product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume of each unknown product id in the feed (null ids form one row)."""
     return enrich.unmatched_product_summary(read_table(spark, folder, "order_lines"),
                                             read_table(spark, folder, "products_data"))
 
@@ -125,6 +145,7 @@ def rebuild_facts_from_transactions(spark: SparkSession, folder: str) -> DataFra
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day: lines, unmatched, already stored, duplicates and newly loaded."""
     return load.load_reconciliation(read_table(spark, folder, "order_lines"),
                                     read_table(spark, folder, "products_data"), facts(spark, folder))
 
@@ -132,18 +153,22 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- landing files
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted data lines of one feed as typed rows with their file name and line number."""
     return read_table(spark, folder, "landing_lines")
 
 
 def parse_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted data lines of one feed as typed rows with their file name and line number."""
     return feeds.parse_feed(_landing(spark, folder), feeds.CUSTOMERS)
 
 
 def parse_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted data lines of one feed as typed rows with their file name and line number."""
     return feeds.parse_feed(_landing(spark, folder), feeds.PRODUCTS)
 
 
 def parse_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted data lines of one feed as typed rows with their file name and line number."""
     return feeds.parse_feed(_landing(spark, folder), feeds.TRANSACTIONS)
 
 
@@ -155,48 +180,59 @@ def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landing file: line counts, header check, accepted and rejected lines."""
     return feeds.file_audit(_landing(spark, folder))
 
 
 # ---------------------------------------------------------------- fact summaries
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: first date, smallest customer id, lines, units, value, stores."""
     return analytics.order_summary(facts(spark, folder))
 
 
 def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and average order value per calendar month (undated orders left out)."""
     return analytics.monthly_order_value(facts(spark, folder))
 
 
 def store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units, orders and lines per store and day (a null date is its own day)."""
     return analytics.store_daily_revenue(facts(spark, folder))
 
 
 def customer_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines, revenue and first and last order date per customer id (0 included)."""
     return analytics.customer_revenue_summary(facts(spark, folder))
 
 
 def supplier_yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units, distinct products and stores per supplier id and year."""
     return analytics.supplier_yearly_revenue(facts(spark, folder))
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price a product sold at, with its first and last date, lines and units."""
     return analytics.product_price_history(facts(spark, folder))
 
 
 def product_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product and calendar month against the month just before (across years)."""
     return analytics.product_monthly_growth(facts(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per basket size (rows per order)."""
     return analytics.basket_size_distribution(facts(spark, folder))
 
 
 def facts_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicious fact rows per year: missing customers or names, zero quantities, bad totals."""
     return analytics.facts_quality_audit(facts(spark, folder), read_table(spark, folder, "customers_data"))
 
 
 def time_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated lines whose trimmed day key is null or differs from the date as yyyyMMdd."""
     return analytics.time_id_mismatches(read_table(spark, folder, "order_lines"))
 
 
@@ -212,48 +248,60 @@ def export_customer_product_catalog(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------- sketches, baskets, customers, forecast
 
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers (customer 0 = none recorded, not counted) per store and year."""
     return sketches.approx_distinct_customers_by_store(facts(spark, folder))
 
 
 def approx_sale_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 quantiles of line sale amounts per store."""
     return sketches.approx_sale_quantiles_by_store(facts(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least ``share`` of the fact rows, with their row counts."""
     return sketches.approx_top_products(facts(spark, folder))
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product set contained in at least ceil(min_support x orders) baskets."""
     return baskets.frequent_itemsets(facts(spark, folder))
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 'antecedent -> one product' from the frequent sets, with support, confidence and lift."""
     return baskets.association_rules(facts(spark, folder))
 
 
 def product_co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the graph joining products bought together in >= min_orders orders."""
     return baskets.co_purchase_components(facts(spark, folder))
 
 
 def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer pairs (customer1 < customer2) whose product sets have Jaccard similarity >= threshold."""
     return customers.similar_customers(facts(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster customers on log-scaled, standardised recency, frequency and monetary value."""
     return customers.customer_segments(facts(spark, folder))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-k products per customer not yet bought, scored by implicit-feedback ALS."""
     return customers.product_recommendations(facts(spark, folder))
 
 
 def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast revenue per store for the ``horizon`` months after its last month with sales."""
     return forecast.store_revenue_forecast(facts(spark, folder))
 
 
 def supplier_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supplier id's share of its store's revenue per year, with its rank in the store-year."""
     return analytics.supplier_share_of_store(facts(spark, folder))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts: of the customers whose first order fell in a month, how many ordered n months later."""
     return analytics.customer_cohort_retention(facts(spark, folder))
