@@ -27,6 +27,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+# Stored key columns larger than this (planner estimate) get the range filter.
+RANGE_PRUNING_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate for ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1 of them."""
     return df.limit(rows + 1).count() <= rows
@@ -103,7 +112,8 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
         source = candidates if key_source is None else key_source
         candidate_keys = source.select(*keys).dropDuplicates(keys)
         integral = dict(source.dtypes).get(keys[0]) in ("bigint", "int", "smallint", "tinyint")
-        ranges = key_ranges(source, keys[0]) if integral else None
+        worth_pruning = integral and estimated_bytes(stored_keys) > RANGE_PRUNING_BYTES
+        ranges = key_ranges(source, keys[0]) if worth_pruning else None
         if ranges:
             stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)
