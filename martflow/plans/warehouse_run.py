@@ -58,3 +58,28 @@ def run_warehouse(spark: SparkSession, warehouse: str, landing: DataFrame, out:
     reports.publish_store_quarterly_sales(spark, facts_path)
     return spark.createDataFrame([(i + 1, s, n, c) for i, (s, n, c) in enumerate(steps)],
                                  "step int, stage string, name string, rows long")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """python -m martflow.plans.warehouse_run WAREHOUSE LANDING_FOLDER OUT [--year 2019]"""
+    import argparse
+
+    from martflow.session import build_session
+    from martflow.sources.landing import read_landing_folder
+
+    parser = argparse.ArgumentParser(prog="martflow.plans.warehouse_run",
+                                     description="Ingest, export, load and report over one warehouse folder.")
+    parser.add_argument("warehouse", help="folder holding the warehouse tables as <name>.parquet (appended to)")
+    parser.add_argument("landing", help="landing folder of customers*.csv, products*.csv, transactions*.csv")
+    parser.add_argument("out", help="new folder for the catalog, the quarantine and the reports")
+    parser.add_argument("--year", type=int, default=2019)
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session("martflow-warehouse-run", master=args.master)
+    steps = run_warehouse(spark, args.warehouse, read_landing_folder(spark, args.landing), args.out, args.year)
+    steps.show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
