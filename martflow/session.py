@@ -15,6 +15,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast joins come only from measured sizes: the static, estimate-based
+    # threshold is off, and adaptive execution broadcasts a side whose shuffle
+    # output actually is under 10 MB. The jobs' own broadcasts are preceded by a
+    # bounded row-count check.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10485760",
     # Post-shuffle partitions of about 256 MB: adaptive execution coalesces
     # small ones and splits skewed ones around this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
