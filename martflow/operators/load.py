@@ -103,8 +103,8 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
 
     The mark lives in the table ``{state}/marks`` (one appended row per run); a
     run without a stored mark starts at ``since`` inclusive (naive times and
-    text are UTC), later runs resume
-    strictly after the stored mark. The added rows are first written to
+    text are UTC), later runs resume strictly after the stored mark. The added
+    rows are first written to
     ``{state}/batches/run-<id>`` and appended from there, so the returned rows
     are a stable table rather than a plan that a later read would recompute
     against the grown fact table. A run that dies before storing its mark is

@@ -13,6 +13,8 @@ Each micro-batch goes through ``foreachBatch``:
 The stored table is the deduplication state: it never expires and lives on the
 shared file system, not in executor memory. Streaming progress lives in the
 checkpoint folder, so a stopped query restarts after its last committed batch.
+A ``state`` folder belongs to one ``checkpoint`` folder (batch ids restart with a
+new checkpoint): start a new stream with a new pair of folders.
 """
 
 from __future__ import annotations
