@@ -77,3 +77,20 @@ def test_five_row_reports_follow_report_order(spark, folder):
     for report in (reports.supplier_contribution, reports.seasonal_sales, reports.half_year_sales,
                    reports.revenue_spikes, reports.store_quarterly_sales, reports.revenue_rollup):
         assert len(report(facts, limit=5).collect()) == min(5, report(facts).count())
+
+
+def test_quarterly_view_shows_facts_loaded_later(spark, data_root):
+    from martflow.operators import load
+    from martflow.session import run_dir
+    folder = f"{data_root}/sf0.001"
+    out = run_dir(spark, "t-view")
+    facts = read_table(spark, folder, "warehouse_facts")
+    early = F.col("order_date") < F.lit("2022-01-01").cast("date")
+    first = facts.where(early)
+    load.write_facts(first, f"{out}/facts", mode="errorifexists")
+    view = reports.publish_store_quarterly_sales(spark, f"{out}/facts")
+    before = view.agg(F.sum("total_quarterly_sales")).first()[0]
+    load.write_facts(facts.where(~early | F.col("order_date").isNull()), f"{out}/facts")
+    after = spark.table("store_quarterly_sales").agg(F.sum("total_quarterly_sales")).first()[0]
+    assert before == first.agg(F.sum("total_sale")).first()[0]
+    assert after == facts.agg(F.sum("total_sale")).first()[0]
