@@ -330,15 +330,17 @@ FROM warehouse_facts GROUP BY ALL
 
 
 def publish_store_quarterly_sales(spark: SparkSession, facts_path: str,
-                                  view: str = "store_quarterly_sales") -> DataFrame:
+                                  view: str = "store_quarterly_sales", permanent: bool = False) -> DataFrame:
     """Drop and recreate the view ``view`` over the fact files at ``facts_path``.
 
     The view is stored as SQL text, so every query of it lists the folder again
-    and shows facts appended after it was created.
+    and shows facts appended after it was created. By default it is a session
+    view; ``permanent=True`` puts it in the session catalog's current database.
     """
+    kind = "VIEW" if permanent else "TEMPORARY VIEW"
     spark.sql(f"DROP VIEW IF EXISTS {view}")
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        CREATE OR REPLACE {kind} {view} AS
         SELECT store_id, store_name, quarter(order_date) AS quarter,
                CAST(sum(total_sale) AS DECIMAL(28,2)) AS total_quarterly_sales
         FROM parquet.`{facts_path}`
