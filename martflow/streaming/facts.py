@@ -55,19 +55,42 @@ def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoin
     return query
 
 
+class _MasterCache:
+    """Current masters for a stream, rebuilt every ``every`` micro-batches (0: never)."""
+
+    def __init__(self, products: DataFrame, customers: DataFrame, every: int):
+        self.products, self.customers, self.every = products, customers, every
+        self.batches = 0
+        self.masters = prepare_masters(products, customers, cache=True)
+
+    def get(self):
+        if self.every and self.batches and self.batches % self.every == 0:
+            old = self.masters
+            self.masters = prepare_masters(self.products, self.customers, cache=True)
+            old.products.unpersist()
+            old.customers.unpersist()
+        self.batches += 1
+        return self.masters
+
+
 def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
                  target: str, state: str, checkpoint: str, on_added: Sequence[BatchHook] = (),
-                 available_now: bool = True):
+                 available_now: bool = True, refresh_masters_every: int = 0):
     """Enrich a stream of order lines and append new keys to the fact table at ``target``.
 
     ``lines`` is a streaming DataFrame of order lines in arrival order. Within a
     batch the first received line of a key wins (as in the batch load); a key
     already stored is skipped, so the final table equals a batch load of all
     lines. ``on_added`` hooks get each batch's added rows (staged, stable).
+    The masters are built once and kept in memory; ``refresh_masters_every=n``
+    re-reads ``products`` and ``customers`` every n micro-batches so a
+    long-running stream sees new master rows.
     """
-    masters = prepare_masters(products, customers, cache=True)
+    cache = _MasterCache(products, customers, refresh_masters_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        masters = cache.get()
+
         def compute() -> DataFrame:
             stored = read_facts(spark, target) if path_exists(spark, target) else None
             return new_facts(batch, products, customers, stored, masters=masters)
