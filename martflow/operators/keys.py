@@ -17,6 +17,7 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,21 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+# Answers of has_at_most per DataFrame object. A DataFrame's file listing is
+# fixed when it is created, so the same object always has the same rows.
+_AT_MOST: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1 of them."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1 of them.
+
+    The answer is remembered for the DataFrame object, so one load that checks
+    the same master table in several steps runs the check once.
+    """
+    memo = _AT_MOST.setdefault(df, {})
+    if rows not in memo:
+        memo[rows] = df.limit(rows + 1).count() <= rows
+    return memo[rows]
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
