@@ -3,7 +3,7 @@
 The warehouse folder holds the tables ``customers_data``, ``products_data``,
 ``order_lines`` and ``warehouse_facts`` (each ``<name>.parquet``, appended to in
 place). Each step is one of the library's jobs; the reports are written as
-Parquet folders under ``{out}/reports`` in the reference order, and the run
+Parquet folders under ``{out}/reports`` in report order, and the run
 returns one row per step with the rows it produced, read from the written
 files.
 """
