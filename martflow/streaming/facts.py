@@ -45,9 +45,24 @@ def _staged_batch(spark: SparkSession, state: str, batch_id: int,
     return spark.read.parquet(stage), replay
 
 
+def persisted(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep each micro-batch in executor storage while ``process`` uses it several times.
+
+    Without it every write of the batch would read its source files again; a
+    lost executor's blocks are rebuilt from those files.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(persisted(process)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
