@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import analytics, baskets, customers, enrich, forecast, ingest, load, master, reports, sketches
+from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, load, master, reports,
+                                sketches)
 from martflow.plans import catalog
-from martflow.sources import landing as feeds
 from martflow.session import run_dir
+from martflow.sources import landing as feeds
 from martflow.sources.tables import read_table, table_path
 
 

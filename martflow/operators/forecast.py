@@ -31,7 +31,8 @@ def store_revenue_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
                 F.max("m").alias("last_m")))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+    fit = (fit.withColumn("slope", slope)
+           .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")))
     trend = F.col("intercept") + F.col("slope") * F.col("m")
     seasonal = (monthly.join(fit.select("store_id", "slope", "intercept"), "store_id")
                 .withColumn("_trend", trend)

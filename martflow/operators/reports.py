@@ -116,7 +116,8 @@ WITH {prelude}q AS (
 SELECT c.store_id, c.quarter, c.revenue AS current_revenue, p.revenue AS previous_revenue,
        CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
             ELSE sign((c.revenue - p.revenue) * p.revenue)
-                 * ((2 * 10000 * abs(CAST((c.revenue - p.revenue) * 100 AS HUGEINT)) + abs(CAST(p.revenue * 100 AS HUGEINT)))
+                 * ((2 * 10000 * abs(CAST((c.revenue - p.revenue) * 100 AS HUGEINT))
+                     + abs(CAST(p.revenue * 100 AS HUGEINT)))
                     // (2 * abs(CAST(p.revenue * 100 AS HUGEINT)))) / 100.0 END AS growth_rate
 FROM q c LEFT JOIN q p ON p.store_id = c.store_id AND p.quarter = c.quarter - 1
 """
