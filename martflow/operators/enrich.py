@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.keys import BROADCAST_ROWS, has_at_most, hot_keys, skew_safe_left_join
-from martflow.operators.master import customer_master_current, product_master_current
+from martflow.operators.master import (CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, customer_master_current,
+                                      product_master_current)
 from martflow.schemas import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES
 
 LINE_COLUMNS = ["order_id", "order_date", "product_id", "quantity", "customer_id"]
@@ -85,18 +86,7 @@ def enrich(lines: DataFrame, products: DataFrame, customers: DataFrame,
 
 
 ENRICH_TRANSACTIONS_SQL = """
-WITH p AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id
-        ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-                 supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-    FROM products_data) WHERE rn = 1
-), c AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-        ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
-    FROM customers_data) WHERE rn = 1
-)
+WITH p AS (""" + CURRENT_PRODUCTS_SQL + """), c AS (""" + CURRENT_CUSTOMERS_SQL + """)
 SELECT l.order_id, l.order_date, l.product_id, l.customer_id, c.customer_name, c.gender, l.quantity,
        p.product_name, p.product_price, p.supplier_id, p.supplier_name, p.store_id, p.store_name,
        CAST(l.quantity * p.product_price AS DECIMAL(18,2)) AS total_sale

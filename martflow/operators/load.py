@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.enrich import Masters, enrich_with, prepare_masters, unmatched
 from martflow.operators.reports import growth_sql
+from martflow.operators.master import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL
 from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most
 from martflow.schemas import FACT_COLUMNS, FACT_KEY, ORDER_YEAR
 from martflow.sources.files import path_exists
@@ -176,19 +177,7 @@ def load_reconciliation(lines: DataFrame, products: DataFrame, stored: DataFrame
 
 # ---------------------------------------------------------------- the same loads as SQL
 
-_MASTERS_SQL = """
-p AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id
-        ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-                 supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-    FROM products_data) WHERE rn = 1
-), c AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-        ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
-    FROM customers_data) WHERE rn = 1
-)"""
+_MASTERS_SQL = "p AS (" + CURRENT_PRODUCTS_SQL + "), c AS (" + CURRENT_CUSTOMERS_SQL + ")"
 
 _FACT_LIST = ", ".join(FACT_COLUMNS)
 

@@ -16,6 +16,25 @@ CUSTOMER_ORDER = ["loaded_at", "customer_name", "gender"]
 PRODUCT_ORDER = ["loaded_at", *PRODUCT_ATTRIBUTES]
 
 
+# The current master rows as SQL (earliest load wins, ties as in the functions
+# below), for use as common table expressions in the SQL statements of the
+# warehouse's queries.
+CURRENT_CUSTOMERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
+  FROM customers_data) WHERE rn = 1
+"""
+
+CURRENT_PRODUCTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+      ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
+               supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
+  FROM products_data) WHERE rn = 1
+"""
+
+
 def customer_master_current(customers: DataFrame) -> DataFrame:
     """One row per customer id: the earliest load; ties by name, then gender (nulls first)."""
     return first_per_key(customers.select("customer_id", "customer_name", "gender", "loaded_at"),
@@ -49,17 +68,13 @@ def customer_version_conflicts(customers: DataFrame) -> DataFrame:
 
 
 CUSTOMER_VERSION_CONFLICTS_SQL = """
-WITH k AS (
-  SELECT customer_id, customer_name AS kept_name, gender AS kept_gender FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-        ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
-    FROM customers_data) WHERE rn = 1
-), a AS (
+WITH k AS (""" + CURRENT_CUSTOMERS_SQL + """), a AS (
   SELECT customer_id, count(DISTINCT (customer_name, gender)) AS versions, count(*) AS rows,
          min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
   FROM customers_data GROUP BY customer_id
 )
-SELECT a.customer_id, versions, rows, kept_name, kept_gender, first_loaded, last_loaded
+SELECT a.customer_id, versions, rows, k.customer_name AS kept_name, k.gender AS kept_gender,
+       first_loaded, last_loaded
 FROM a JOIN k USING (customer_id) WHERE versions >= 2
 """
 
@@ -78,20 +93,14 @@ def product_redelivery_conflicts(products: DataFrame) -> DataFrame:
 
 
 PRODUCT_REDELIVERY_CONFLICTS_SQL = """
-WITH k AS (
-  SELECT product_id, product_price AS kept_price FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id
-        ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-                 supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-    FROM products_data) WHERE rn = 1
-), a AS (
+WITH k AS (""" + CURRENT_PRODUCTS_SQL + """), a AS (
   SELECT product_id,
          count(DISTINCT product_price) + max(CASE WHEN product_price IS NULL THEN 1 ELSE 0 END) AS n,
          list_sort(list(DISTINCT product_price) FILTER (WHERE product_price IS NOT NULL)) AS prices,
          count(*) AS deliveries
   FROM products_data GROUP BY product_id
 )
-SELECT a.product_id, kept_price, prices, deliveries FROM a JOIN k USING (product_id) WHERE n >= 2
+SELECT a.product_id, k.product_price AS kept_price, prices, deliveries FROM a JOIN k USING (product_id) WHERE n >= 2
 """
 
 
@@ -105,28 +114,16 @@ def supplier_name_conflicts(products: DataFrame) -> DataFrame:
 
 
 SUPPLIER_NAME_CONFLICTS_SQL = """
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id
-        ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-                 supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-    FROM products_data) WHERE rn = 1 AND supplier_name IS NOT NULL
-)
+WITH cur AS (""" + CURRENT_PRODUCTS_SQL + """)
 SELECT supplier_id, list_sort(list(DISTINCT supplier_name)) AS names, count(DISTINCT product_id) AS products
-FROM cur GROUP BY supplier_id HAVING count(DISTINCT supplier_name) >= 2
+FROM cur WHERE supplier_name IS NOT NULL GROUP BY supplier_id HAVING count(DISTINCT supplier_name) >= 2
 """
 
 CUSTOMER_MASTER_CURRENT_SQL = """
-SELECT customer_id, customer_name, gender, loaded_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id
-      ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
-  FROM customers_data) WHERE rn = 1
+SELECT customer_id, customer_name, gender, loaded_at FROM (""" + CURRENT_CUSTOMERS_SQL + """)
 """
 
 PRODUCT_MASTER_CURRENT_SQL = """
-SELECT product_id, product_name, product_price, supplier_id, supplier_name, store_id, store_name, loaded_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id
-      ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-               supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-  FROM products_data) WHERE rn = 1
+SELECT product_id, product_name, product_price, supplier_id, supplier_name, store_id, store_name, loaded_at
+FROM (""" + CURRENT_PRODUCTS_SQL + """)
 """

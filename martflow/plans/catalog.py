@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.keys import has_at_most
-from martflow.operators.master import customer_master_current, product_master_current
+from martflow.operators.master import (CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, customer_master_current,
+                                      product_master_current)
 from martflow.sources.files import export_csv, read_exported_csv
 
 CATALOG_COLUMNS = ["customer_id", "customer_name", "gender", "product_id", "product_name", "product_price",
@@ -44,18 +45,7 @@ def export_catalog(spark: SparkSession, customers: DataFrame, products: DataFram
 
 
 CUSTOMER_PRODUCT_CATALOG_SQL = """
-WITH p AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id
-        ORDER BY loaded_at, product_name NULLS FIRST, product_price NULLS FIRST, supplier_id NULLS FIRST,
-                 supplier_name NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST) AS rn
-    FROM products_data) WHERE rn = 1
-), c AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-        ORDER BY loaded_at, customer_name NULLS FIRST, gender NULLS FIRST) AS rn
-    FROM customers_data) WHERE rn = 1
-)
+WITH p AS (""" + CURRENT_PRODUCTS_SQL + """), c AS (""" + CURRENT_CUSTOMERS_SQL + """)
 SELECT c.customer_id, c.customer_name, c.gender, p.product_id, p.product_name, p.product_price, p.supplier_id,
        p.supplier_name, p.store_id, p.store_name
 FROM c, p
