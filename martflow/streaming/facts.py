@@ -32,6 +32,7 @@ from martflow.schemas import FACT_COLUMNS, FACT_KEY
 from martflow.sources import landing as feeds
 from martflow.sources.files import path_exists
 from martflow.sources.tables import read_facts
+from martflow.streaming.partials import PartialSums
 
 BatchHook = Callable[[DataFrame, int], None]
 
@@ -118,20 +119,26 @@ def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, cus
     return _run(lines, process, checkpoint, available_now)
 
 
-def daily_revenue_partials(path: str) -> BatchHook:
-    """A hook writing per-batch (store, day) revenue and line counts under ``path``."""
+def _daily_sums(path: str, snapshot_every: int = 50) -> PartialSums:
+    return PartialSums(path, ["store_id", "order_date"], ["revenue", "lines"], snapshot_every)
+
+
+def daily_revenue_partials(path: str, snapshot_every: int = 50) -> BatchHook:
+    """A hook keeping per-store daily revenue and line counts of the added rows under ``path``."""
+    sums = _daily_sums(path, snapshot_every)
+
     def hook(added: DataFrame, batch_id: int) -> None:
-        (added.groupBy("store_id", "order_date")
-         .agg(F.sum("total_sale").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        partial = (added.groupBy("store_id", "order_date")
+                   .agg(F.sum("total_sale").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+        sums.write(added.sparkSession, partial, batch_id)
     return hook
 
 
 def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Per-store daily revenue of all added fact rows, from the per-batch partials."""
-    return (spark.read.parquet(path).groupBy("store_id", "order_date")
-            .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-                 F.sum("lines").cast("bigint").alias("lines")))
+    """Per-store daily revenue of all added fact rows, as the stream keeps it under ``path``."""
+    return (_daily_sums(path).read(spark)
+            .select("store_id", "order_date", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+                    F.col("lines").cast("bigint").alias("lines")))
 
 
 def stream_landing_to_facts(spark: SparkSession, landing: DataFrame, products: DataFrame,

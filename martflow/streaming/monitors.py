@@ -16,6 +16,7 @@ from martflow.operators.keys import drop_stored_keys, first_per_key
 from martflow.operators.load import LOAD_ORDER
 from martflow.schemas import FACT_KEY
 from martflow.sources.files import path_exists
+from martflow.streaming.partials import PartialSums
 
 
 def _file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -88,18 +89,25 @@ def _anti_null_safe(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return drop_stored_keys(left, right, names).drop(*names)
 
 
-def stream_hourly_arrivals(spark: SparkSession, lines: DataFrame, state: str, checkpoint: str) -> None:
+def _hourly_sums(state: str, snapshot_every: int = 50) -> PartialSums:
+    return PartialSums(state, ["window_start", "order_id"], ["lines", "units"], snapshot_every)
+
+
+def stream_hourly_arrivals(spark: SparkSession, lines: DataFrame, state: str, checkpoint: str,
+                           snapshot_every: int = 50) -> None:
     """Keep per-hour arrival counts current; read them with ``hourly_arrivals``.
 
-    Each batch writes, under its batch id, one row per (hour, order) with the
-    lines and units it saw. The hourly result sums those partials and counts
-    distinct orders exactly, so late rows update their hour instead of being
-    dropped.
+    Each batch adds, under its batch id, one row per (hour, order) with the
+    lines and units it saw, and every ``snapshot_every`` batches the running
+    sums are snapshotted. The hourly result counts distinct orders exactly, so
+    late rows update their hour instead of being dropped.
     """
+    sums = _hourly_sums(state, snapshot_every)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "order_id")
-         .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
-         .write.mode("overwrite").parquet(f"{state}/partials/batch_id={batch_id}"))
+        partial = (batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "order_id")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
+        sums.write(spark, partial, batch_id)
 
     query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -107,8 +115,8 @@ def stream_hourly_arrivals(spark: SparkSession, lines: DataFrame, state: str, ch
 
 
 def hourly_arrivals(spark: SparkSession, state: str) -> DataFrame:
-    """Lines, distinct orders and units per arrival hour, from the stream's partials."""
-    return (spark.read.parquet(f"{state}/partials").groupBy("window_start")
+    """Lines, distinct orders and units per arrival hour, as the stream keeps them under ``state``."""
+    return (_hourly_sums(state).read(spark).groupBy("window_start")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.count_distinct("order_id").alias("orders"),
                  F.sum("units").cast("bigint").alias("units")))

@@ -42,5 +42,5 @@ def test_monitors_equal_whole_feed_queries(spark, folder):
     monitors.stream_unmatched_lines(stream, products, f"{out}/unmatched", f"{out}/ck3")
     assert_same_rows(spark.read.parquet(f"{out}/unmatched").select(*schemas.ORDER_LINE_COLUMNS),
                      enrich.UNMATCHED_TRANSACTIONS_SQL, folder)
-    monitors.stream_hourly_arrivals(spark, stream, f"{out}/hourly", f"{out}/ck4")
+    monitors.stream_hourly_arrivals(spark, stream, f"{out}/hourly", f"{out}/ck4", snapshot_every=2)
     assert_same_rows(monitors.hourly_arrivals(spark, f"{out}/hourly"), monitors.HOURLY_ARRIVALS_SQL, folder)
