@@ -44,3 +44,25 @@ def test_monitors_equal_whole_feed_queries(spark, folder):
                      enrich.UNMATCHED_TRANSACTIONS_SQL, folder)
     monitors.stream_hourly_arrivals(spark, stream, f"{out}/hourly", f"{out}/ck4", snapshot_every=2)
     assert_same_rows(monitors.hourly_arrivals(spark, f"{out}/hourly"), monitors.HOURLY_ARRIVALS_SQL, folder)
+
+
+def test_time_rules_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from martflow.operators import load
+    folder = f"{data_root}/sf0.001"
+    lines = read_table(spark, folder, "order_lines")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(monitors.late_lines(read_table(spark, folder, "order_lines")), monitors.LATE_LINES_SQL, folder)
+        assert_same_rows(monitors.hourly_arrivals_batch(read_table(spark, folder, "order_lines")),
+                         monitors.HOURLY_ARRIVALS_SQL, folder)
+        out = run_dir(spark, "t-since-tz")
+        load.write_facts(read_table(spark, folder, "warehouse_facts"), f"{out}/facts", mode="errorifexists")
+        added = load.load_since(spark, read_table(spark, folder, "order_lines"),
+                                read_table(spark, folder, "products_data"),
+                                read_table(spark, folder, "customers_data"), f"{out}/facts", f"{out}/state",
+                                "2024-07-01 00:00:00")
+        assert_same_rows(added, load.INCREMENTAL_LOAD_SINCE_SQL, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert lines.count() > 0
