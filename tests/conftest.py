@@ -23,5 +23,8 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request, data_root):
-    """Tables to check queries on: the smallest scale and the copy with odd rows."""
-    return os.path.join(data_root, request.param)
+    """Tables to check queries on: the smallest scale and the copy with odd rows (when present)."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
