@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import line_dedup, merge_dropout, mixing, outliers, simhash
+from martflow.llm import embeddings, line_dedup, merge_dropout, mixing, outliers, simhash, warc
+from martflow.session import run_dir
 from martflow.sources.tables import table_path
 
 # Mean weights of the sources, in turn by name, and the words taken as a share of all words.
@@ -36,7 +37,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     planned = mixing.plan_mix(docs, curriculum, MIX_SHARE)
     return planned.select("row.doc_id", "row.size", "source_size", "target",
                           (F.col("tokens") * F.size("moments")).alias("taken"),
-                          F.array_min("moments").alias("position")).repartitionByRange("position").sortWithinPartitions("position")
+                          F.array_min("moments").alias("position")).repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
 def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,17 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     return merge_dropout.round_trip(docs, piece_model(), DROPOUT).select(
         "doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near-duplicates and its group; kept marks one vector per group."""
+    return embeddings.near_vectors(corpus_table(spark, folder, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a web archive written from the pages, each found again by its address."""
+    pages, target = corpus_table(spark, folder, "pages"), run_dir(spark, "archive")
+    warc.write_archive(pages, target)
+    return warc.look_up(spark, target, pages.select("url")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -96,7 +96,7 @@ def source_targets(totals: DataFrame, curriculum: DataFrame, share: float, max_r
 
 def plan_mix(docs: DataFrame, curriculum: DataFrame, share: float = 1.5, max_repeats: int = 2, seed: int = 0,
              id_column: str = "doc_id", source_column: str = "source", size_column: str = "size") -> DataFrame:
-    """Where in the run each document is read: row (all columns), source_size, target, moments.
+    """Where in the run each document is read: row (all columns), tokens, source_size, target, moments, mark.
 
     ``moments`` holds one number from 0 to 1 for each time the document is read; it
     is empty for a document that the mix leaves out. Documents are taken whole,
@@ -123,7 +123,7 @@ def plan_mix(docs: DataFrame, curriculum: DataFrame, share: float = 1.5, max_rep
     begins = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: r * F.col("source_size") + first)
     taken = F.filter(begins, lambda b: b + F.col("tokens") / 2 < F.col("target"))
     moments = F.transform(taken, lambda b: _moment(F.col("segments"), b / F.col("target")))
-    return placed.select("row", "tokens", "source_size", "target", moments.alias("moments"))
+    return placed.select("row", "tokens", "source_size", "target", moments.alias("moments"), "mark")
 
 
 def mix(docs: DataFrame, curriculum: DataFrame, **options) -> DataFrame:
@@ -133,5 +133,5 @@ def mix(docs: DataFrame, curriculum: DataFrame, **options) -> DataFrame:
     Takes the options of ``plan_mix``.
     """
     planned = plan_mix(docs, curriculum, **options)
-    return (planned.select("row", F.explode("moments").alias("moment"))
-            .repartitionByRange("moment").sortWithinPartitions("moment").select("row.*"))
+    return (planned.select("row", F.explode("moments").alias("moment"), "mark")
+            .repartitionByRange("moment", "mark").sortWithinPartitions("moment", "mark").select("row.*"))
