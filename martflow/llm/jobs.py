@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import embeddings, line_dedup, merge_dropout, mixing, outliers, simhash, warc
+from martflow.llm import embeddings, line_dedup, merge_dropout, mixing, outliers, repeats, simhash, warc
 from martflow.session import run_dir
 from martflow.sources.tables import table_path
 
@@ -47,6 +47,12 @@ def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document's bytes without the passages that occur earlier in the corpus."""
+    return repeats.remove_repeats(corpus_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal digits and its group of near-duplicates."""
     found = simhash.near_duplicates(corpus_table(spark, folder, "documents"))

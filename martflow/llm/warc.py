@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from martflow.llm.common import join_side, stored
 
 BLOCK_LINES = 3_000
+# Bytes of archive or index that one task reads.
+TASK_BYTES = 8 << 20
 FILE_TYPE = "file string, offset long, length long"
 PRINTABLE = "".join(map(chr, range(33, 127)))
 
@@ -201,7 +203,13 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
 
     keys = urls.select(key_of(F.coalesce("url", F.lit(""))).alias("key")).distinct()
     schema = f"key string, {FILE_TYPE}"
-    in_order = lambda df: df.repartitionByRange("file", "offset", "key").sortWithinPartitions("file", "offset", "key")
+
+    def in_order(ranges: DataFrame) -> DataFrame:
+        """Ranges sorted by place, about ``TASK_BYTES`` to read in each partition."""
+        size = ranges.agg(F.sum("length")).first()[0] or 0
+        return (ranges.repartitionByRange(1 + size // TASK_BYTES, "file", "offset", "key")
+                .sortWithinPartitions("file", "offset", "key"))
+
     blocks = stored(keys.mapInArrow(_locate(folder), schema), "index-blocks")
     captures = stored(in_order(blocks).mapInArrow(_search, schema), "found-captures")
     return in_order(captures).mapInArrow(_read, "page_id long, url string, record_type string, payload_digest string, "
