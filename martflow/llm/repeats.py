@@ -33,12 +33,12 @@ REACH = LENGTH - GRAM
 WIDTH = LENGTH + REACH
 # Segments in one suffix array, unless a single key has more.
 ARRAY_ROWS = 20_000
-KEY_ROWS = 2_000_000
 
 _random = np.random.default_rng(7)
 BYTES = _random.integers(0, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
 COLUMNS = _random.integers(0, 1 << 64, WIDTH, dtype=np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
+POWERS = [np.zeros(0, np.uint64)] * 2
 
 
 def _power(exponent: int) -> np.uint64:
@@ -50,6 +50,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the base and of its inverse, kept for the next text."""
+    if len(POWERS[0]) < n:
+        POWERS[:] = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(2 * n, np.uint64(pow(BASE, e, 1 << 64)))]) for e in (1, -1)]
+    return POWERS[0], POWERS[1]
+
+
 def segments(data: bytes) -> tuple[np.ndarray, ...]:
     """key, content, start, low and high of each segment of a text.
 
@@ -63,20 +70,19 @@ def segments(data: bytes) -> tuple[np.ndarray, ...]:
     hashes, size = codes, 1
     while size < GRAM:
         hashes, size = hashes[:-size] * _power(size) + hashes[size:], 2 * size
-    least, at, size = _mix(hashes), np.arange(len(hashes)), 1
-    keys = least
-    while size <= REACH:  # the leftmost smallest hash of the next REACH + 1 places
+    keys, size = _mix(hashes), 1
+    # The leftmost smallest hash of the next REACH + 1 places: half a hash above, the place below.
+    least = keys & np.uint64(0xFFFFFFFF00000000) | np.arange(len(keys), dtype=np.uint64)
+    while size <= REACH:
         step = min(size, REACH + 1 - size)
-        left = least[:-step] <= least[step:]
-        least, at = np.where(left, least[:-step], least[step:]), np.where(left, at[:-step], at[step:])
-        size += step
+        least, size = np.minimum(least[:-step], least[step:]), size + step
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     start = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     stop = np.r_[start[1:], n_windows]
     anchor = at[start]
     # Hashes of whole segments from a running sum, made independent of where the segment lies.
-    inverse = np.multiply.accumulate(np.full(len(data), np.uint64(pow(BASE, -1, 1 << 64))))
-    running = np.r_[np.uint64(0), np.cumsum(codes * inverse, dtype=np.uint64)]
-    forward = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(data), np.uint64(BASE))])
+    forward, inverse = _powers(len(data))
+    running = np.r_[np.uint64(0), np.cumsum(codes * inverse[:len(data)], dtype=np.uint64)]
     content = _mix((running[stop + LENGTH - 1] - running[start]) * forward[start] + (stop - start).astype(np.uint64))
     low = start - anchor + REACH
     return keys[anchor].view(np.int64), content.view(np.int64), start, low, low + stop - start - 1
@@ -186,16 +192,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc, version, begin, end: starts of windows that occur earlier, as half-open ranges; ``docs`` has doc, version, text."""
     rows = stored(_segment_rows(docs), "segments")
     again = stored(rows.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
-    again = stored(rows.join(join_side(again, KEY_ROWS), "key", "left_semi"), "repeated-segments")
+    again = stored(rows.join(again, "key", "left_semi"), "repeated-segments")
     where = F.struct("doc", "version", "start", "low", "high")
     firsts = stored(again.groupBy("key", "content").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")), "first-segments")
     copied = firsts.where("n > 1").select("key", "content", F.col("first.doc").alias("d"), F.col("first.version").alias("v"),
                                           F.col("first.start").alias("s"))
-    copies = (again.join(join_side(copied), ["key", "content"])
+    copies = (again.join(copied, ["key", "content"])
               .where((F.col("doc") != F.col("d")) | (F.col("version") != F.col("v")) | (F.col("start") != F.col("s")))
               .select("doc", "version", F.col("start").alias("begin"), (F.col("start") + F.col("high") - F.col("low") + 1).alias("end")))
     mixed = stored(firsts.groupBy("key").count().where("count > 1").select("key"), "mixed-keys")
-    wanted = stored(firsts.join(join_side(mixed), "key", "left_semi").groupBy("first.doc", "first.version").agg(
+    wanted = stored(firsts.join(mixed, "key", "left_semi").groupBy("first.doc", "first.version").agg(
         F.collect_list(F.struct("key", "first.start", "first.low", "first.high")).alias("wanted")), "wanted-segments")
     cut = (docs.join(join_side(wanted, 200_000), ["doc", "version"]).select("doc", "version", "text", "wanted")
            .mapInArrow(_cut, "doc long, version long, key long, start long, low int, high int, bytes binary"))
