@@ -2,6 +2,7 @@
 
     python -m martflow --list
     python -m martflow top_products /data/warehouse --show 20
+    python -m martflow store_quarterly_growth /data/warehouse --year 2021 --limit 5
     python -m martflow seasonal_sales /data/warehouse --out /data/reports/seasonal_sales
 
 The folder holds the warehouse tables as ``<name>.parquet``. With ``--out`` the
@@ -14,6 +15,7 @@ import argparse
 import inspect
 
 from martflow import jobs
+from martflow.operators import reports
 from martflow.session import build_session
 
 
@@ -35,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the cluster's")
+    parser.add_argument("--year", type=int, help="the year of a report on one year")
+    parser.add_argument("--limit", type=int, help="the number of rows of a report, best first")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -45,7 +49,14 @@ def main(argv: list[str] | None = None) -> int:
     if not args.folder:
         parser.error("a warehouse folder is required")
     spark = build_session(f"martflow-{args.job}", master=args.master)
-    result = registry[args.job](spark, args.folder)
+    options = {name: value for name, value in (("year", args.year), ("limit", args.limit)) if value is not None}
+    if options:
+        report = getattr(reports, args.job, None)
+        if not report or not set(options) <= set(inspect.signature(report).parameters):
+            parser.error(f"{args.job} does not take {' and '.join('--' + o for o in options)}")
+        result = report(jobs.facts(spark, args.folder), **options)
+    else:
+        result = registry[args.job](spark, args.folder)
     if args.out:
         result.write.parquet(args.out)
     else:

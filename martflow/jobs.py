@@ -239,10 +239,10 @@ def time_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog export
 
-def export_customer_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the customer x product catalog as CSV in a new folder and returns it read back."""
+def export_purchased_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes who bought which product, with current master data, as CSV in a new folder and returns it read back."""
     out = run_dir(spark, "catalog")
-    return catalog.export_catalog(spark, read_table(spark, folder, "customers_data"),
+    return catalog.export_catalog(spark, facts(spark, folder), read_table(spark, folder, "customers_data"),
                                   read_table(spark, folder, "products_data"), f"{out}/catalog_csv")
 
 

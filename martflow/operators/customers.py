@@ -66,15 +66,18 @@ def similar_customers(facts: DataFrame, threshold: float = 0.6, recall: float =
 
 
 def rfm(facts: DataFrame) -> DataFrame:
-    """Recency (days before the last sale day), frequency (orders) and monetary value per customer."""
-    last_day = facts.agg(F.max("order_date")).first()[0]
+    """Recency (days before the last sale day), frequency (orders) and monetary value per customer.
+
+    A customer without any dated order counts as last seen on the first sale day.
+    """
+    first_day, last_day = facts.agg(F.min("order_date"), F.max("order_date")).first()
     per_customer = (facts.where(F.col("customer_id") != 0).groupBy("customer_id")
                     .agg(F.max("order_date").alias("_latest"),
                          F.count_distinct("order_id").alias("frequency"),
                          F.sum("total_sale").cast("decimal(28,2)").alias("monetary")))
     return (per_customer
             .select("customer_id",
-                    F.coalesce(F.datediff(F.lit(last_day), "_latest"), F.lit(0)).alias("recency_days"),
+                    F.coalesce(F.datediff(F.lit(last_day), F.coalesce("_latest", F.lit(first_day))), F.lit(0)).alias("recency_days"),
                     "frequency", "monetary"))
 
 

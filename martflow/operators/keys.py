@@ -43,14 +43,16 @@ _AT_MOST: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows; reads no more than rows + 1 of them.
+    """True when ``df`` holds at most ``rows`` rows.
+
+    A plain count: it reads no columns from Parquet and sends one number per task.
 
     The answer is remembered for the DataFrame object, so one load that checks
     the same master table in several steps runs the check once.
     """
     memo = _AT_MOST.setdefault(df, {})
     if rows not in memo:
-        memo[rows] = df.limit(rows + 1).count() <= rows
+        memo[rows] = df.count() <= rows
     return memo[rows]
 
 
@@ -88,11 +90,10 @@ def key_ranges(keys: DataFrame, column: str, shift: int = 16, max_ranges: int =
             ranges[-1][1] = b
         else:
             ranges.append([b, b])
-    while len(ranges) > max_ranges:
-        gaps = [ranges[i + 1][0] - ranges[i][1] for i in range(len(ranges) - 1)]
-        i = gaps.index(min(gaps))
-        ranges[i:i + 2] = [[ranges[i][0], ranges[i + 1][1]]]
-    return [(lo << shift, ((hi + 1) << shift) - 1) for lo, hi in ranges]
+    # Only the widest gaps stay; everything between two of them is one range.
+    widest = sorted(range(1, len(ranges)), key=lambda i: ranges[i - 1][1] - ranges[i][0])[:max_ranges - 1]
+    cuts = [0, *sorted(widest), len(ranges)]
+    return [(ranges[a][0] << shift, ((ranges[b - 1][1] + 1) << shift) - 1) for a, b in zip(cuts, cuts[1:])]
 
 
 def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:

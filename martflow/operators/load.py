@@ -104,7 +104,8 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
 
     The mark lives in the table ``{state}/marks`` (one appended row per run); a
     run without a stored mark starts at ``since`` inclusive (naive times and
-    text are UTC), later runs resume strictly after the stored mark. The added
+    text are UTC), later runs resume at the stored mark, so a line stored
+    late with the mark's own time is still loaded; keys already stored are ignored. The added
     rows are first written to
     ``{state}/batches/run-<id>`` and appended from there, so the returned rows
     are a stable table rather than a plan that a later read would recompute
@@ -118,7 +119,7 @@ def load_since(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
     if stored_mark is None:
         considered = lines.where(F.col("received_at") >= F.lit(_utc_instant(since)))
     else:
-        considered = lines.where(F.col("received_at") > F.lit(stored_mark))
+        considered = lines.where(F.col("received_at") >= F.lit(stored_mark))
     new_mark = considered.agg(F.max("received_at")).first()[0]
     stored = read_facts(spark, target) if path_exists(spark, target) else None
     added = new_facts(considered, products, customers, stored, FACT_KEY, broadcast_rows)

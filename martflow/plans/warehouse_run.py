@@ -1,4 +1,4 @@
-"""The warehouse's main run: ingest the feeds, export the catalog, load the facts, run the reports.
+"""The warehouse's main run: ingest the feeds, load the facts, export the catalog, run the reports.
 
 The warehouse folder holds the tables ``customers_data``, ``products_data``,
 ``order_lines`` and ``warehouse_facts`` (each ``<name>.parquet``, appended to in
@@ -45,12 +45,12 @@ def run_warehouse(spark: SparkSession, warehouse: str, landing: DataFrame, out:
     customers = read_table(spark, warehouse, "customers_data")
     products = read_table(spark, warehouse, "products_data")
     lines = read_table(spark, warehouse, "order_lines")
-    catalog = export_catalog(spark, customers, products, f"{out}/catalog_csv")
-    steps.append(("export", "catalog", catalog.count()))
     facts_path = table_path(warehouse, "warehouse_facts")
     before = read_facts(spark, facts_path).count()
     facts = load.load_facts(spark, lines, products, customers, facts_path, unmatched_path=f"{out}/unmatched")
     steps.append(("load", "facts_added", facts.count() - before))
+    catalog = export_catalog(spark, facts, customers, products, f"{out}/catalog_csv")
+    steps.append(("export", "catalog", catalog.count()))
     for name, report in REPORTS:
         path = f"{out}/reports/{name}"
         report(facts, year).write.parquet(path)

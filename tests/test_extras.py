@@ -153,3 +153,11 @@ def test_segments_forecast_and_recommendations_cover_their_inputs(spark, folder)
     rows = recs.collect()
     assert rows and all((r.customer_id, r.product_id) not in bought for r in rows)
     assert max(r.rank for r in rows) <= 3
+
+
+def test_customers_without_dated_orders_are_not_recent(spark):
+    from martflow.operators.customers import rfm
+    facts = spark.createDataFrame([(1, 1, "2020-01-01", 5), (2, 1, "2020-03-01", 5), (3, 2, None, 5)],
+                                  "order_id long, customer_id long, order_date string, total_sale int")
+    rows = rfm(facts.selectExpr("order_id", "customer_id", "to_date(order_date) AS order_date", "total_sale")).collect()
+    assert {r.customer_id: r.recency_days for r in rows} == {1: 0, 2: 60}

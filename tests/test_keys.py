@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from martflow.operators.keys import drop_stored_keys, first_per_key, hot_keys, skew_safe_left_join
+from martflow.operators.keys import drop_stored_keys, first_per_key, hot_keys, key_ranges, skew_safe_left_join
 from oracle import normalized
 
 
@@ -37,3 +37,8 @@ def test_insert_ignore_paths_agree(spark):
     large = drop_stored_keys(incoming, stored, keys, broadcast_rows=10)
     assert normalized(small.collect()) == normalized(large.collect())
     assert small.count() == 150 and small.where(F.col("order_id") % 2 == 0).count() == 0
+
+
+def test_key_ranges_keep_the_widest_gaps(spark):
+    keys = spark.createDataFrame([(i << 4,) for i in (1, 2, 5, 50, 51, 53, 400)], "id long")
+    assert key_ranges(keys, "id", shift=4, max_ranges=3) == [(16, 95), (800, 863), (6400, 6415)]
