@@ -19,7 +19,7 @@ from martflow.llm.common import SPACES, WORD, join_side, let, stored
 SYMBOLS = "#*$%&|<>"
 # Smallest spread of each part of the vector that counts: statistics that are
 # zero in nearly all documents would else reject every document where they aren't.
-LEAST_SPREAD = {"word_length": 0.12, "symbols": 0.08, "dup_lines": 0.15, "repeats": 0.15}
+LEAST_SPREAD = {"word_length": 0.12, "symbols": 0.055, "dup_lines": 0.2, "repeats": 0.2}
 # Share of a group's documents that the estimate rests on.
 CORE = 0.75
 # Groups with fewer documents are judged with the others of their language, then with all.
@@ -138,7 +138,7 @@ def _kind(rows: DataFrame) -> DataFrame:
     return keyed.join(join_side(stored(kinds, "kinds")), ["lang_key", "source_key"]).drop("lang_key", "source_key")
 
 
-def judge(docs: DataFrame, cutoff: float = 30.0, min_words: int = 50, max_repeat_percent: int = 50,
+def judge(docs: DataFrame, cutoff: float = 21.0, min_words: int = 50, max_repeat_percent: int = 50,
           id_column: str = "doc_id") -> DataFrame:
     """One row per document: its id, lang, source, statistics, base_failed, distance and kept.
 
