@@ -53,8 +53,9 @@ def prepare_masters(products: DataFrame, customers: DataFrame, broadcast_rows: i
     return Masters(product_master, customer_master, products_small, customers_small)
 
 
-def enrich_with(lines: DataFrame, masters: Masters, keep: Sequence[str] = ()) -> DataFrame:
-    """``enrich`` against prepared masters."""
+def enrich_with(lines: DataFrame, masters: Masters, keep: Sequence[str] = (), sample: DataFrame | None = None) -> DataFrame:
+    """``enrich`` against prepared masters. Hot keys are looked for in ``sample``, if given, instead of ``lines``."""
+    sample = lines if sample is None else sample
     base = lines.select(*LINE_COLUMNS, *keep)
     # Hot keys are sampled from the raw lines, not from a join result, so the
     # check is one cheap scan of two columns.
@@ -62,13 +63,13 @@ def enrich_with(lines: DataFrame, masters: Masters, keep: Sequence[str] = ()) ->
         with_products = base.join(F.broadcast(masters.products), "product_id", "inner")
     else:
         known = masters.products.withColumn("_known", F.lit(True))
-        joined = skew_safe_left_join(base, known, "product_id", hot_keys(lines, "product_id"))
+        joined = skew_safe_left_join(base, known, "product_id", hot_keys(sample, "product_id"))
         with_products = joined.where(F.col("_known")).drop("_known")
     if masters.customers_small:
         with_customers = with_products.join(F.broadcast(masters.customers), "customer_id", "left")
     else:
         with_customers = skew_safe_left_join(with_products, masters.customers, "customer_id",
-                                             hot_keys(lines, "customer_id"), salt_from=["order_id", "product_id"])
+                                             hot_keys(sample, "customer_id"), salt_from=["order_id", "product_id"])
     total = (F.col("quantity") * F.col("product_price")).cast("decimal(18,2)")
     return with_customers.withColumn("total_sale", total).select(*FACT_COLUMNS, *keep)
 

@@ -2,11 +2,11 @@
 
 A load is insert-ignore on the fact key (by default ``(order_id, product_id)``):
 
-1. enrich the lines (product lines only; unknown products are reported apart),
-2. keep one candidate per key: the line received first, then the smallest
+1. keep the lines whose product is known (the others are reported apart),
+2. keep one line per key: the one received first, then the smallest
    quantity, customer id, order date and time id (nulls first),
-3. drop candidates whose key is already stored, whatever their values,
-4. append the rest to the fact table, partitioned by order year.
+3. drop lines whose key is already stored, whatever their values,
+4. enrich the rest and append it to the fact table, partitioned by order year.
 
 Reruns are harmless: step 3 finds every key of a previous run. Because the
 stored table is the only state, a failed run can simply be run again.
@@ -21,13 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.enrich import Masters, enrich_with, prepare_masters, unmatched
+from martflow.operators.enrich import LINE_COLUMNS, Masters, enrich_with, prepare_masters, unmatched
 from martflow.operators.reports import growth_sql
 from martflow.operators.master import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL
 from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most
 from martflow.schemas import FACT_COLUMNS, FACT_KEY, ORDER_YEAR
 from martflow.sources.files import path_exists
-from martflow.sources.tables import read_facts
+from martflow.sources.tables import read_facts, read_parquet
 
 # Which of several lines with one key is loaded: the first received, then these.
 LOAD_ORDER = ["received_at", "quantity", "customer_id", "order_date", "time_id"]
@@ -47,13 +47,17 @@ def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, store
     """
     keys = list(keys)
     masters = masters or prepare_masters(products, customers, broadcast_rows)
-    candidates = enrich_with(lines, masters, keep=["received_at", "time_id"])
+    candidates = lines.select(*LINE_COLUMNS, "received_at", "time_id")
+    if masters.products_small:
+        candidates = candidates.join(F.broadcast(masters.products.select("product_id")), "product_id", "left_semi")
+    else:
+        candidates = enrich_with(lines, masters, keep=["received_at", "time_id"])
     winners = first_per_key(candidates, keys, load_order(keys))
     if stored is not None:
         # The raw line count bounds the candidate keys without computing them.
         winners = drop_stored_keys(winners, stored, keys, bound=lines, broadcast_rows=broadcast_rows,
                                    key_source=lines)
-    return winners.select(*FACT_COLUMNS)
+    return enrich_with(winners, masters, sample=lines) if masters.products_small else winners.select(*FACT_COLUMNS)
 
 
 def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:
@@ -68,8 +72,11 @@ def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def report_unmatched(lines: DataFrame, products: DataFrame, path: str) -> None:
-    """Append the lines whose product is unknown to the report folder ``path``."""
-    unmatched(lines, products).write.mode("append").parquet(path)
+    """Append the lines whose product is unknown to the report folder ``path``, unless it holds them already."""
+    rows = unmatched(lines, products)
+    if path_exists(lines.sparkSession, path):
+        rows = rows.exceptAll(read_parquet(lines.sparkSession, path, rows.schema).select(*rows.columns))
+    rows.write.mode("append").parquet(path)
 
 
 def load_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,

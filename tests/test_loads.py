@@ -58,7 +58,8 @@ def test_load_facts_and_rerun(spark, folder, broadcast_rows):
                             broadcast_rows=broadcast_rows)
     assert assert_same_rows(after, load.LOAD_FACTS_SQL, folder) > 0
     assert after.groupBy("order_id", "product_id").count().where("count > 1").count() == 0
-    again = load.load_facts(spark, lines, products, customers, target, broadcast_rows=broadcast_rows)
+    again = load.load_facts(spark, lines, products, customers, target, unmatched_path=f"{out}/unmatched",
+                            broadcast_rows=broadcast_rows)
     assert again.count() == after.count()
     assert spark.read.parquet(f"{out}/unmatched").count() == enrich.unmatched(lines, products).count()
 
