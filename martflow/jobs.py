@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, load, master, reports,
-                                sketches)
+from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, load, master, products,
+                                reports, sketches, star)
 from martflow.plans import catalog
 from martflow.session import run_dir
 from martflow.sources import landing as feeds
-from martflow.sources.tables import read_table, table_path
+from martflow.sources.tables import read_facts, read_table, table_path
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +122,8 @@ def _inputs(spark: SparkSession, folder: str):
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The lines whose product is in the product master, with the 14 fact columns."""
-    lines, products, customers = _inputs(spark, folder)
-    return enrich.enrich(lines, products, customers)
+    lines, product_rows, customer_rows = _inputs(spark, folder)
+    return enrich.enrich(lines, product_rows, customer_rows)
 
 
 def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +139,9 @@ def unmatched_product_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_facts_from_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Build a fresh fact table from all transactions in a new folder and return it."""
-    lines, products, customers = _inputs(spark, folder)
+    lines, product_rows, customer_rows = _inputs(spark, folder)
     out = run_dir(spark, "rebuild")
-    return load.rebuild_facts(spark, lines, products, customers, f"{out}/facts",
+    return load.rebuild_facts(spark, lines, product_rows, customer_rows, f"{out}/facts",
                               unmatched_path=f"{out}/unmatched")
 
 
@@ -246,6 +246,36 @@ def export_purchased_catalog(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "products_data"), f"{out}/catalog_csv")
 
 
+# ---------------------------------------------------------------- products, star schema, restated names
+
+def product_sales_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue of each product by the buyer's gender."""
+    return products.product_sales_by_gender(facts(spark, folder))
+
+
+def product_affinity_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of orders holding both products from the same store, to plan store layouts."""
+    return products.product_affinity_by_store(facts(spark, folder))
+
+
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue in the 28 days before and from each price change."""
+    return products.price_change_impact(facts(spark, folder))
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the facts as a star schema in a new folder, checks it and returns the product dimension."""
+    return star.build_star_schema(spark, facts(spark, folder), run_dir(spark, "star"))
+
+
+def restate_fact_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the facts with the masters' current names in a new folder and returns them."""
+    target = f"{run_dir(spark, 'restated')}/facts"
+    load.write_facts(star.restate_names(facts(spark, folder), read_table(spark, folder, "products_data"),
+                                        read_table(spark, folder, "customers_data")), target, mode="errorifexists")
+    return read_facts(spark, target)
+
+
 # ---------------------------------------------------------------- sketches, baskets, customers, forecast
 
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
