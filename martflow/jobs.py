@@ -324,7 +324,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast revenue per store for the ``horizon`` months after its last month with sales."""
+    """Forecast revenue per store for the ``horizon`` months after the table's last month."""
     return forecast.store_revenue_forecast(facts(spark, folder))
 
 

@@ -3,8 +3,9 @@
 For every store the monthly revenue series is fitted with a least-squares line
 over the month index (closed form from five sums, one aggregate per store) and
 a seasonal factor per calendar month (the mean ratio of actual to trend). The
-forecast for each of the next ``horizon`` months after the store's last month
-is trend x seasonal factor. Everything is a grouped aggregate or join over the
+forecast for each of the next ``horizon`` months after the table's last month
+is trend x seasonal factor. Months without sales count as zero, so a store that
+closed long ago is not forecast to sell as it once did. Everything is a grouped aggregate or join over the
 small monthly series; no per-store Python runs.
 """
 
@@ -17,13 +18,18 @@ from martflow.functions.calendar import month_index
 
 
 def monthly_store_revenue(facts: DataFrame) -> DataFrame:
-    return (facts.where(F.col("order_date").isNotNull())
+    """Revenue per store and month, from the store's first month with sales to the table's last."""
+    sold = (facts.where(F.col("order_date").isNotNull())
             .groupBy("store_id", month_index("order_date").alias("m"))
             .agg(F.sum("total_sale").cast("double").alias("revenue")))
+    last = facts.agg(F.max(month_index("order_date"))).first()[0]
+    return (sold.groupBy("store_id").agg(F.min("m").alias("_first"))
+            .select("store_id", F.explode(F.sequence("_first", F.lit(last).cast("int"))).alias("m"))
+            .join(sold, ["store_id", "m"], "left").fillna(0.0, "revenue"))
 
 
 def store_revenue_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
-    """Forecast revenue per store for the ``horizon`` months after its last month with sales."""
+    """Forecast revenue per store for the ``horizon`` months after the table's last month."""
     monthly = monthly_store_revenue(facts)
     fit = (monthly.groupBy("store_id")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("sx"), F.sum("revenue").alias("sy"),

@@ -31,6 +31,11 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, an empty field without quotes is null and one with quotes is empty text. The
+# reader compares both with its null marker, so that marker must be a text that no field holds.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ue000null\ue000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new CSV folder at ``path`` (one file per task, each with the header line)."""
     df.write.options(**CSV_OPTIONS).csv(path)
@@ -38,4 +43,4 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export back with the same dialect and an explicit schema."""
-    return spark.read.options(**{**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

@@ -35,6 +35,8 @@ from martflow.sources.tables import read_facts
 from martflow.streaming.partials import PartialSums
 
 BatchHook = Callable[[DataFrame, int], None]
+# Reads the product and the customer master as they are now.
+ReadMasters = Callable[[], tuple[DataFrame, DataFrame]]
 
 
 def _staged_batch(spark: SparkSession, state: str, batch_id: int,
@@ -72,26 +74,29 @@ def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoin
 
 
 class _MasterCache:
-    """Current masters for a stream, rebuilt every ``every`` micro-batches (0: never)."""
+    """Current masters for a stream, read again with ``read`` every ``every`` micro-batches (0: never)."""
 
-    def __init__(self, products: DataFrame, customers: DataFrame, every: int):
-        self.products, self.customers, self.every = products, customers, every
+    def __init__(self, products: DataFrame, customers: DataFrame, every: int, read: ReadMasters | None):
+        if every and read is None:
+            raise ValueError("refreshing the masters needs read_masters: a DataFrame keeps the files it was made with")
+        self.every, self.read = every, read
         self.batches = 0
         self.masters = prepare_masters(products, customers, cache=True)
 
     def get(self):
         if self.every and self.batches and self.batches % self.every == 0:
-            old = self.masters
-            self.masters = prepare_masters(self.products, self.customers, cache=True)
-            old.products.unpersist()
-            old.customers.unpersist()
+            # Released first: unchanged files give an equal plan, whose cached rows would go with the old one's.
+            self.masters.products.unpersist()
+            self.masters.customers.unpersist()
+            self.masters = prepare_masters(*self.read(), cache=True)
         self.batches += 1
         return self.masters
 
 
 def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
                  target: str, state: str, checkpoint: str, on_added: Sequence[BatchHook] = (),
-                 available_now: bool = True, refresh_masters_every: int = 0):
+                 available_now: bool = True, refresh_masters_every: int = 0,
+                 read_masters: ReadMasters | None = None):
     """Enrich a stream of order lines and append new keys to the fact table at ``target``.
 
     ``lines`` is a streaming DataFrame of order lines in arrival order. Within a
@@ -99,10 +104,10 @@ def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, cus
     already stored is skipped, so the final table equals a batch load of all
     lines. ``on_added`` hooks get each batch's added rows (staged, stable).
     The masters are built once and kept in memory; ``refresh_masters_every=n``
-    re-reads ``products`` and ``customers`` every n micro-batches so a
-    long-running stream sees new master rows.
+    calls ``read_masters`` every n micro-batches so a long-running stream sees
+    new master rows.
     """
-    cache = _MasterCache(products, customers, refresh_masters_every)
+    cache = _MasterCache(products, customers, refresh_masters_every, read_masters)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         masters = cache.get()
