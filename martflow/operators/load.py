@@ -39,11 +39,12 @@ def load_order(keys: Sequence[str]) -> list[str]:
 
 def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, stored: DataFrame | None,
               keys: Sequence[str] = FACT_KEY, broadcast_rows: int = BROADCAST_ROWS,
-              masters: Masters | None = None) -> DataFrame:
+              masters: Masters | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The fact rows a load adds: one per key not yet in ``stored`` (None: empty table).
 
     ``masters`` (from ``prepare_masters``) replaces ``products`` and ``customers``
-    when given, so a stream builds them once.
+    when given, so a stream builds them once. ``keep`` (``received_at``, ``time_id``)
+    carries columns of the winning line along at the end.
     """
     keys = list(keys)
     masters = masters or prepare_masters(products, customers, broadcast_rows)
@@ -57,7 +58,9 @@ def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, store
         # The raw line count bounds the candidate keys without computing them.
         winners = drop_stored_keys(winners, stored, keys, bound=lines, broadcast_rows=broadcast_rows,
                                    key_source=lines)
-    return enrich_with(winners, masters, sample=lines) if masters.products_small else winners.select(*FACT_COLUMNS)
+    if masters.products_small:
+        return enrich_with(winners, masters, keep, sample=lines)
+    return winners.select(*FACT_COLUMNS, *keep)
 
 
 def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:

@@ -2,19 +2,24 @@
 
 Each micro-batch goes through ``foreachBatch``:
 
-1. the rows the batch adds are computed once and written to
-   ``{state}/staged/batch_id=<n>``; a replayed batch (after a crash or a stop)
-   finds its staged rows and reuses them instead of recomputing;
-2. staged rows are appended to the target, skipping keys already stored (only
-   needed on a replay, where part of the append may have landed already);
-3. optional per-batch partial aggregates are written from the staged rows
+1. what the batch changes is computed once and logged under
+   ``{state}/staged/batch_id=<n>``: rows of new keys, and rows that overrule
+   one that an earlier batch added (see ``streaming.changes``); a replayed batch
+   (after a crash or a stop) finds its log and reuses it;
+2. rows of new keys are appended to the target, skipping keys already stored on
+   a replay, where part of the append may have landed already;
+3. optional per-batch partial aggregates are written from the logged changes
    under their batch id, with overwrite, so a replay rewrites the same partial.
 
-The stored table is the deduplication state: it never expires and lives on the
-shared file system, not in executor memory. Streaming progress lives in the
-checkpoint folder, so a stopped query restarts after its last committed batch.
-A ``state`` folder belongs to one ``checkpoint`` folder (batch ids restart with a
-new checkpoint): start a new stream with a new pair of folders.
+Rows stored before the stream began are never replaced. Read the table with
+``streamed_facts`` or ``ingested_table``: they put overruling rows in place, so
+the result is the same for any order of arrival and any batch boundaries.
+
+The stored table and the log are the deduplication state: they never expire and
+live on the shared file system, not in executor memory. Streaming progress
+lives in the checkpoint folder, so a stopped query restarts after its last
+committed batch. A ``state`` folder belongs to one ``checkpoint`` folder (batch ids
+restart with a new checkpoint): start a new stream with a new pair of folders.
 """
 
 from __future__ import annotations
@@ -27,27 +32,22 @@ from pyspark.sql import functions as F
 from martflow.operators import ingest
 from martflow.operators.enrich import enrich_with, prepare_masters
 from martflow.operators.keys import drop_stored_keys, first_per_key
-from martflow.operators.load import new_facts, write_facts
+from martflow.operators.load import LOAD_ORDER, new_facts, write_facts
 from martflow.schemas import FACT_COLUMNS, FACT_KEY
 from martflow.sources import landing as feeds
 from martflow.sources.files import path_exists
 from martflow.sources.tables import read_facts
+from martflow.streaming.changes import ADDED, WITHDRAWN, KeyedChanges
 from martflow.streaming.partials import PartialSums
 
+# Which of several landing lines with one key is stored.
+FILE_ORDER = [*ingest.ARRIVAL_ORDER, "line_id"]
+
 BatchHook = Callable[[DataFrame, int], None]
 # Reads the product and the customer master as they are now.
 ReadMasters = Callable[[], tuple[DataFrame, DataFrame]]
 
 
-def _staged_batch(spark: SparkSession, state: str, batch_id: int,
-                  compute: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
-    stage = f"{state}/staged/batch_id={batch_id}"
-    replay = path_exists(spark, f"{stage}/_SUCCESS")
-    if not replay:
-        compute().write.mode("overwrite").parquet(stage)
-    return spark.read.parquet(stage), replay
-
-
 def persisted(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Keep each micro-batch in executor storage while ``process`` uses it several times.
 
@@ -99,50 +99,75 @@ def stream_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, cus
                  read_masters: ReadMasters | None = None):
     """Enrich a stream of order lines and append new keys to the fact table at ``target``.
 
-    ``lines`` is a streaming DataFrame of order lines in arrival order. Within a
-    batch the first received line of a key wins (as in the batch load); a key
-    already stored is skipped, so the final table equals a batch load of all
-    lines. ``on_added`` hooks get each batch's added rows (staged, stable).
+    ``lines`` is a streaming DataFrame of order lines. The first received line of
+    a key wins, as in the batch load, also when it arrives in a later batch, so
+    the final table (``streamed_facts``) equals a batch load of all lines.
+    ``on_added`` hooks get each batch's logged changes.
     The masters are built once and kept in memory; ``refresh_masters_every=n``
     calls ``read_masters`` every n micro-batches so a long-running stream sees
     new master rows.
     """
     cache = _MasterCache(products, customers, refresh_masters_every, read_masters)
+    log = line_changes(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        masters = cache.get()
-
-        def compute() -> DataFrame:
-            stored = read_facts(spark, target) if path_exists(spark, target) else None
-            return new_facts(batch, products, customers, stored, masters=masters)
-        staged, replay = _staged_batch(spark, state, batch_id, compute)
-        to_append = drop_stored_keys(staged, read_facts(spark, target), FACT_KEY) if replay else staged
-        write_facts(to_append, target)
+        winners = new_facts(batch, products, customers, None, masters=cache.get(), keep=["received_at", "time_id"])
+        changes = _store_facts(spark, log, winners, batch_id, batch, target)
         for hook in on_added:
-            hook(staged, batch_id)
+            hook(changes, batch_id)
 
     return _run(lines, process, checkpoint, available_now)
 
 
+def line_changes(spark: SparkSession, state: str) -> KeyedChanges:
+    """The changes that ``stream_facts`` logs under ``state``."""
+    return KeyedChanges(spark, f"{state}/staged", FACT_KEY, LOAD_ORDER)
+
+
+def file_changes(spark: SparkSession, state: str, keys: Sequence[str] = FACT_KEY) -> KeyedChanges:
+    """The changes that a stream of landing files logs under ``state``."""
+    return KeyedChanges(spark, f"{state}/staged", keys, FILE_ORDER)
+
+
+def streamed_facts(spark: SparkSession, target: str, log: KeyedChanges) -> DataFrame:
+    """The fact table at ``target`` as its stream leaves it."""
+    return log.merged(read_facts(spark, target))
+
+
+def _store_facts(spark: SparkSession, log: KeyedChanges, winners: DataFrame, batch_id: int, bound: DataFrame,
+                 target: str) -> DataFrame:
+    stored = read_facts(spark, target) if path_exists(spark, target) else None
+    changes, replay = log.stage(winners, batch_id, bound, stored)
+    added = changes.where(F.col("change") == ADDED)
+    if replay and stored is not None:
+        added = drop_stored_keys(added, stored, FACT_KEY)
+    write_facts(added, target)
+    return changes
+
+
 def _daily_sums(path: str, snapshot_every: int = 50) -> PartialSums:
-    return PartialSums(path, ["store_id", "order_date"], ["revenue", "lines"], snapshot_every)
+    return PartialSums(path, ["store_id", "order_date"], ["revenue", "lines", "priced"], snapshot_every)
 
 
 def daily_revenue_partials(path: str, snapshot_every: int = 50) -> BatchHook:
     """A hook keeping per-store daily revenue and line counts of the added rows under ``path``."""
     sums = _daily_sums(path, snapshot_every)
 
-    def hook(added: DataFrame, batch_id: int) -> None:
-        partial = (added.groupBy("store_id", "order_date")
-                   .agg(F.sum("total_sale").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-        sums.write(added.sparkSession, partial, batch_id)
+    def hook(changes: DataFrame, batch_id: int) -> None:
+        gone, sale = F.col("change") == WITHDRAWN, F.col("total_sale")
+        sign = F.when(gone, -1).otherwise(1)
+        partial = (changes.groupBy("store_id", "order_date")
+                   .agg(F.sum(F.when(gone, -sale).otherwise(sale)).alias("revenue"), F.sum(sign).alias("lines"),
+                        F.sum(F.when(sale.isNotNull(), sign).otherwise(0)).alias("priced")))
+        sums.write(changes.sparkSession, partial, batch_id)
     return hook
 
 
 def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Per-store daily revenue of all added fact rows, as the stream keeps it under ``path``."""
-    return (_daily_sums(path).read(spark)
-            .select("store_id", "order_date", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+    return (_daily_sums(path).read(spark).where(F.col("lines") > 0)
+            .select("store_id", "order_date",
+                    F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(28,2)").alias("revenue"),
                     F.col("lines").cast("bigint").alias("lines")))
 
 
@@ -151,33 +176,25 @@ def stream_landing_to_facts(spark: SparkSession, landing: DataFrame, products: D
                             available_now: bool = True):
     """Parse, validate, enrich and load transaction files arriving in the landing folder.
 
-    ``landing`` is a streaming DataFrame of landing lines (one file per arrival).
-    Rejected lines go to ``{state}/quarantine``, unknown products to
-    ``{state}/unmatched``; among new rows sharing a key the smallest file name,
-    then line number, wins. The added rows of every batch stay in
-    ``{state}/staged``.
+    ``landing`` is a streaming DataFrame of landing lines. Rejected lines go to
+    ``{state}/quarantine``, unknown products to ``{state}/unmatched``; among new
+    rows sharing a key the smallest file name, then line number, wins, in
+    whatever order the files arrive. ``file_changes`` reads what was added.
     """
     masters = prepare_masters(products, customers, cache=True)
+    known = masters.products.select("product_id")
+    if masters.products_small:
+        known = F.broadcast(known)
+    log = file_changes(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("feed") == feeds.TRANSACTIONS.name)
         ingest.quarantine(spark, feeds.rejects(lines), f"{state}/quarantine")
-
-        def compute() -> DataFrame:
-            parsed = feeds.parse_feed(lines, feeds.TRANSACTIONS)
-            enriched = enrich_with(parsed, masters, keep=["file_name", "line_no"])
-            winners = first_per_key(enriched, FACT_KEY, ["file_name", "line_no"])
-            if path_exists(spark, target):
-                winners = drop_stored_keys(winners, read_facts(spark, target), FACT_KEY, bound=lines)
-            return winners.select(*FACT_COLUMNS)
-
-        staged, replay = _staged_batch(spark, state, batch_id, compute)
-        parsed = feeds.parse_feed(lines, feeds.TRANSACTIONS)
-        known = masters.products.select("product_id")
+        parsed = feeds.parse_feed(lines, feeds.TRANSACTIONS, keep=["line_id"])
         parsed.join(known, "product_id", "left_anti").write.mode("overwrite") \
             .parquet(f"{state}/unmatched/batch_id={batch_id}")
-        to_append = drop_stored_keys(staged, read_facts(spark, target), FACT_KEY) if replay else staged
-        write_facts(to_append, target)
+        winners = first_per_key(enrich_with(parsed, masters, keep=FILE_ORDER), FACT_KEY, FILE_ORDER)
+        _store_facts(spark, log, winners, batch_id, batch, target)
 
     return _run(landing, process, checkpoint, available_now)
 
@@ -187,28 +204,31 @@ def stream_ingest(spark: SparkSession, landing: DataFrame, feed: feeds.Feed, key
                   available_now: bool = True):
     """Append each arriving file's new rows of ``feed`` to the table at ``table_path``.
 
-    Rejected lines go to ``{state}/quarantine``; the rows each batch appends
-    stay in ``{state}/staged``.
+    Among new rows sharing a key the smallest file name, then line number, wins,
+    in whatever order the files arrive. Rejected lines go to
+    ``{state}/quarantine``. ``file_changes`` reads what was added, and
+    ``ingested_table`` the whole table.
     """
+    log = file_changes(spark, state, keys)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("feed") == feed.name)
         ingest.quarantine(spark, feeds.rejects(lines), f"{state}/quarantine")
-
-        def compute() -> DataFrame:
-            parsed = feeds.parse_feed(lines, feed)
-            added = ingest.new_rows(parsed, spark.read.parquet(table_path), keys, bound=lines)
-            return added.select(*feed.columns, F.current_timestamp().alias(time_column))
-
-        staged, replay = _staged_batch(spark, state, batch_id, compute)
-        to_append = drop_stored_keys(staged, spark.read.parquet(table_path), keys) if replay else staged
-        to_append.write.mode("append").parquet(table_path)
+        parsed = feeds.parse_feed(lines, feed, keep=["line_id"])
+        winners = first_per_key(parsed, keys, FILE_ORDER).withColumn(time_column, F.current_timestamp())
+        stored = spark.read.parquet(table_path)
+        changes, replay = log.stage(winners, batch_id, batch, stored)
+        added = changes.where(F.col("change") == ADDED)
+        if replay:
+            added = drop_stored_keys(added, stored, keys)
+        added.select(*feed.columns, time_column).write.mode("append").parquet(table_path)
 
     return _run(landing, process, checkpoint, available_now)
 
 
-def staged_rows(spark: SparkSession, state: str, columns: Sequence[str]) -> DataFrame:
-    """All rows the batches of a stream added, as staged under ``state``."""
-    return spark.read.parquet(f"{state}/staged").select(*columns)
+def ingested_table(spark: SparkSession, table_path: str, state: str, keys: Sequence[str]) -> DataFrame:
+    """The table at ``table_path`` as ``stream_ingest`` leaves it."""
+    return file_changes(spark, state, keys).merged(spark.read.parquet(table_path))
 
 
 def _added_daily_sql() -> str:

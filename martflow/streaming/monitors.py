@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.keys import drop_stored_keys, first_per_key
+from martflow.operators.enrich import unmatched
+from martflow.operators.keys import first_per_key
 from martflow.operators.load import LOAD_ORDER
 from martflow.schemas import FACT_KEY
-from martflow.sources.files import path_exists
+from martflow.streaming.changes import KeyedChanges
 from martflow.streaming.partials import PartialSums
 
 
@@ -25,19 +26,9 @@ def _file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def unmatched_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines (static or streaming) whose product id is null or unknown, columns unchanged.
-
-    The known ids are a distinct projection of the product master; the stream
-    probes them with a stream-static anti-join.
-    """
-    known = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return lines.join(known, "product_id", "left_anti").select(*lines.columns)
-
-
 def stream_unmatched_lines(lines: DataFrame, products: DataFrame, alerts: str, checkpoint: str) -> None:
     """Append every arriving line with an unknown product to the alert table at ``alerts``."""
-    _file_sink(unmatched_lines(lines, products), alerts, checkpoint)
+    _file_sink(unmatched(lines, products), alerts, checkpoint)
 
 
 def late_lines(lines: DataFrame, allowance_days: int = 3) -> DataFrame:
@@ -60,33 +51,29 @@ def stream_late_lines(lines: DataFrame, alerts: str, checkpoint: str, allowance_
     _file_sink(late_lines(lines, allowance_days), alerts, checkpoint)
 
 
-def stream_dedupe(spark: SparkSession, lines: DataFrame, target: str, checkpoint: str) -> None:
-    """Append the first-seen line of each (order_id, product_id) to the table at ``target``.
+def _first_lines(spark: SparkSession, path: str) -> KeyedChanges:
+    return KeyedChanges(spark, path, FACT_KEY, LOAD_ORDER)
 
-    Within a batch the first received line wins (ties as in the load); a key
-    already in the table is a duplicate forever. A replayed batch finds its keys
-    stored and appends nothing.
+
+def stream_dedupe(spark: SparkSession, lines: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep the line of each (order_id, product_id) that was received first; read them with ``first_lines``.
+
+    Ties go as in the load. A line that was received earlier but arrives in a
+    later batch replaces the one kept so far.
     """
+    log = _first_lines(spark, path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        winners = first_per_key(batch, FACT_KEY, LOAD_ORDER)
-        if path_exists(spark, target):
-            winners = _anti_null_safe(winners, spark.read.parquet(target))
-        winners.write.mode("append").parquet(target)
+        log.stage(first_per_key(batch, FACT_KEY, LOAD_ORDER), batch_id, batch)
 
     query = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _anti_null_safe(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    # A null product id is one key value here: compare (is null, value or 0) pairs.
-    keyed = []
-    for k in FACT_KEY:
-        keyed += [F.coalesce(F.col(k), F.lit(0)).alias(f"_{k}_val"), F.col(k).isNull().alias(f"_{k}_null")]
-    names = [f"_{k}_{p}" for k in FACT_KEY for p in ("val", "null")]
-    left = rows.select("*", *keyed)
-    right = stored.select(*keyed)
-    return drop_stored_keys(left, right, names).drop(*names)
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``stream_dedupe`` keeps under ``path``."""
+    return _first_lines(spark, path).rows()
 
 
 def _hourly_sums(state: str, snapshot_every: int = 50) -> PartialSums:

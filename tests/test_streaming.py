@@ -1,31 +1,22 @@
-"""Streaming monitors end equal to the same query as SQL over the whole feed."""
+"""Streams end equal to the same query over the whole feed, whatever the order of arrival."""
 
-import time
-
-from pyspark.sql import functions as F
+import datetime as dt
+import glob
+import os
+from decimal import Decimal
 
 from martflow import schemas
-from martflow.operators import enrich
+from martflow.operators import enrich, load
 from martflow.session import run_dir
+from martflow.sources import landing
 from martflow.sources.tables import read_table
-from martflow.streaming import monitors
+from martflow.streaming import facts, monitors
 from oracle import assert_same_rows
 
 
 def _arriving(spark, folder, out, parts=3):
-    """Order lines written as ``parts`` files in received_at order, one job each."""
-    lines = read_table(spark, folder, "order_lines")
-    t = F.unix_micros("received_at")
-    bounds = lines.select(t.alias("t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.0)
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond &= t > F.lit(int(lo))
-        if hi is not None:
-            cond &= t <= F.lit(int(hi))
-        lines.where(cond).coalesce(1).write.mode("append").parquet(f"{out}/arriving")
-        time.sleep(0.05)
+    """Order lines as a stream of ``parts`` files, in no order, so that equal arrival times fall in different batches."""
+    read_table(spark, folder, "order_lines").repartition(parts).write.parquet(f"{out}/arriving")
     return spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", 1).parquet(f"{out}/arriving")
 
 
@@ -33,7 +24,7 @@ def test_monitors_equal_whole_feed_queries(spark, folder):
     out = run_dir(spark, "t-monitors")
     products = read_table(spark, folder, "products_data")
     monitors.stream_dedupe(spark, _arriving(spark, folder, out), f"{out}/first", f"{out}/ck1")
-    assert_same_rows(spark.read.parquet(f"{out}/first").select(*schemas.ORDER_LINE_COLUMNS),
+    assert_same_rows(monitors.first_lines(spark, f"{out}/first").select(*schemas.ORDER_LINE_COLUMNS),
                      monitors.DEDUPE_ORDER_LINES_SQL, folder)
     stream = spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", 1).parquet(f"{out}/arriving")
     monitors.stream_late_lines(stream, f"{out}/late", f"{out}/ck2")
@@ -47,7 +38,6 @@ def test_monitors_equal_whole_feed_queries(spark, folder):
 
 
 def test_time_rules_do_not_depend_on_the_session_time_zone(spark, data_root):
-    from martflow.operators import load
     folder = f"{data_root}/sf0.001"
     lines = read_table(spark, folder, "order_lines")
     previous = spark.conf.get("spark.sql.session.timeZone")
@@ -66,3 +56,43 @@ def test_time_rules_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert lines.count() > 0
+
+
+def _one_file_per_batch(spark, rows, schema, path):
+    """A stream that reads each list of ``rows`` as one batch, in that order."""
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{path}/{i}")
+        os.utime(next(p for p in glob.glob(f"{path.removeprefix('file:')}/{i}/*.parquet")), (1_700_000_000 + i,) * 2)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{path}/*")
+
+
+def test_a_later_batch_overrules_a_stored_fact(spark):
+    """Made-up lines: key (1, 1) ties on its arrival time across batches, (2, 1) arrives backwards, (3, 1) was stored before."""
+    out = run_dir(spark, "t-overrule")
+    day, at = dt.date(2024, 1, 5), lambda h: dt.datetime(2024, 1, 6, h, tzinfo=dt.timezone.utc)
+    products = spark.createDataFrame([(1, "Pen", Decimal("2.00"), 1, "S", 1, "Shop", at(0))], schemas.PRODUCTS)
+    customers = spark.createDataFrame([(7, "Ann", "F", at(0))], schemas.CUSTOMERS)
+    line = lambda order, quantity, hour: (order, day, 1, quantity, 7, "t", at(hour))
+    stored = spark.createDataFrame([(3, day, 1, 7, "Ann", "F", 9, "Pen", Decimal("2.00"), 1, "S", 1, "Shop", Decimal("18.00"))], schemas.FACTS)
+    load.write_facts(stored, f"{out}/facts", mode="errorifexists")
+    batches = [[line(1, 5, 3), line(2, 4, 9)], [line(1, 3, 3), line(2, 6, 8), line(3, 1, 0)], [line(1, 8, 3), line(2, 2, 7)]]
+    stream = _one_file_per_batch(spark, batches, schemas.ORDER_LINES, f"{out}/lines")
+    facts.stream_facts(spark, stream, products, customers, f"{out}/facts", f"{out}/state", f"{out}/checkpoint",
+                       on_added=[facts.daily_revenue_partials(f"{out}/daily")])
+    rows = facts.streamed_facts(spark, f"{out}/facts", facts.line_changes(spark, f"{out}/state")).collect()
+    assert sorted((r.order_id, r.quantity, r.total_sale) for r in rows) == [
+        (1, 3, Decimal("6.00")), (2, 2, Decimal("4.00")), (3, 9, Decimal("18.00"))]
+    daily = facts.daily_revenue(spark, f"{out}/daily").collect()
+    assert [(r.store_id, r.order_date, r.revenue, r.lines) for r in daily] == [(1, day, Decimal("10.00"), 2)]
+
+
+def test_ingested_files_in_reverse_order(spark):
+    """Made-up transaction files that arrive last name first; order 5 was in the table before."""
+    out = run_dir(spark, "t-reverse")
+    text = lambda order, quantity: f"{order},2024-01-05,1,{quantity},7,t"
+    files = [[(i * 10 + n, "transactions", f"f{i}.csv", n + 1, t) for n, t in enumerate(["header", text(4, i), text(5, i)])] for i in (3, 2, 1)]
+    spark.createDataFrame([(5, dt.date(2024, 1, 1), 1, 99, 7, "t", dt.datetime(2024, 1, 1))], schemas.ORDER_LINES).write.parquet(f"{out}/order_lines")
+    stream = _one_file_per_batch(spark, files, schemas.LANDING_LINES, f"{out}/landing")
+    facts.stream_ingest(spark, stream, landing.TRANSACTIONS, schemas.FACT_KEY, f"{out}/order_lines", "received_at", f"{out}/state", f"{out}/checkpoint")
+    table = facts.ingested_table(spark, f"{out}/order_lines", f"{out}/state", schemas.FACT_KEY)
+    assert sorted((r.order_id, r.quantity) for r in table.collect()) == [(4, 1), (5, 99)]
