@@ -240,7 +240,13 @@ def remove_repeats(table: DataFrame, id_column: str = "doc_id", text_column: str
     text is empty. Repeated rows are one document; a row without id stays whole.
     """
     data = F.coalesce(F.col(text_column), F.lit(""))
-    docs = table.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(data).alias("version"), data.cast("binary").alias("text"))
+    texts = table.select(F.col(id_column).cast("long").alias("doc"), data.cast("binary").alias("text"))
+    # Only texts that share an id need a version to tell them apart: a hash in every segment would be a fifth of the shuffle.
+    version = F.xxhash64("text")
+    shared = stored(texts.where("doc IS NOT NULL").groupBy("doc").agg(F.min(version).alias("low"), F.max(version).alias("high"))
+                    .where("low != high").select("doc", F.lit(True).alias("shared")), "shared-ids")
+    docs = texts.join(join_side(shared), "doc", "left").select(
+        "doc", F.when(F.col("shared"), version).otherwise(F.lit(0)).alias("version"), "text")
     spans = stored(repeated_spans(docs.where("doc IS NOT NULL")), "repeated-windows")
     by_doc = stored(spans.groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "removals")
     return (docs.join(join_side(by_doc, 200_000), ["doc", "version"], "left").select("doc", "text", "spans")
