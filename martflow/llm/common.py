@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Most rows that are sent to every executor, after counting them.
 BROADCAST_ROWS = 500_000
+# Most elements of a list column in such rows: a few hundred MB of pairs of numbers.
+BROADCAST_ELEMENTS = 16_000_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,9 +40,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_side(df: DataFrame, rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``rows`` rows, else as it is.
 
-    Meant for narrow tables that are already stored, so that counting is cheap.
+    With a list column ``lists``, its elements are bounded too. Meant for narrow
+    tables that are already stored, so that counting is cheap.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    if lists is None:
+        return F.broadcast(df) if df.count() <= rows else df
+    n_rows, n_elements = df.agg(F.count(F.lit(1)), F.sum(F.size(lists).cast("long"))).first()
+    return F.broadcast(df) if n_rows <= rows and (n_elements or 0) <= BROADCAST_ELEMENTS else df

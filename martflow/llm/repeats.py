@@ -203,7 +203,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = stored(firsts.groupBy("key").count().where("count > 1").select("key"), "mixed-keys")
     wanted = stored(firsts.join(mixed, "key", "left_semi").groupBy("first.doc", "first.version").agg(
         F.collect_list(F.struct("key", "first.start", "first.low", "first.high")).alias("wanted")), "wanted-segments")
-    cut = (docs.join(join_side(wanted, 200_000), ["doc", "version"]).select("doc", "version", "text", "wanted")
+    cut = (docs.join(join_side(wanted, 200_000, lists="wanted"), ["doc", "version"]).select("doc", "version", "text", "wanted")
            .mapInArrow(_cut, "doc long, version long, key long, start long, low int, high int, bytes binary"))
     pieces = stored(cut, "segment-bytes")
     n_tasks = max(1, pieces.count() // ARRAY_ROWS)
@@ -249,5 +249,5 @@ def remove_repeats(table: DataFrame, id_column: str = "doc_id", text_column: str
         "doc", F.when(F.col("shared"), version).otherwise(F.lit(0)).alias("version"), "text")
     spans = stored(repeated_spans(docs.where("doc IS NOT NULL")), "repeated-windows")
     by_doc = stored(spans.groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "removals")
-    return (docs.join(join_side(by_doc, 200_000), ["doc", "version"], "left").select("doc", "text", "spans")
+    return (docs.join(join_side(by_doc, 200_000, lists="spans"), ["doc", "version"], "left").select("doc", "text", "spans")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
