@@ -54,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         report = getattr(reports, args.job, None)
         if not report or not set(options) <= set(inspect.signature(report).parameters):
             parser.error(f"{args.job} does not take {' and '.join('--' + o for o in options)}")
-        result = report(jobs.facts(spark, args.folder), **options)
+        facts = jobs.facts_of_year(spark, args.folder, args.year) if args.year else jobs.facts(spark, args.folder)
+        result = report(facts, **options)
     else:
         result = registry[args.job](spark, args.folder)
     if args.out:

@@ -24,21 +24,30 @@ def facts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "warehouse_facts")
 
 
+def facts_of_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """The facts for a report on ``year``: a table partitioned by order year opens only that year's files."""
+    return read_facts(spark, table_path(folder, "warehouse_facts"), year)
+
+
 # ---------------------------------------------------------------- reports
 
+# The year of the reports on one year, unless the caller names another.
+YEAR = 2019
+
+
 def product_revenue_by_month_daytype(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product name, month and weekday/weekend within one year."""
-    return reports.product_revenue_by_month_daytype(facts(spark, folder))
+    return reports.product_revenue_by_month_daytype(facts_of_year(spark, folder, YEAR), YEAR)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The k highest-revenue product names per month and day type in one year."""
-    return reports.top_products(facts(spark, folder))
+    return reports.top_products(facts_of_year(spark, folder, YEAR), YEAR)
 
 
 def store_quarterly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-on-quarter revenue growth per store within one year."""
-    return reports.store_quarterly_growth(facts(spark, folder))
+    return reports.store_quarterly_growth(facts_of_year(spark, folder, YEAR), YEAR)
 
 
 def supplier_contribution(spark: SparkSession, folder: str) -> DataFrame:

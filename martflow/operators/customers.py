@@ -51,11 +51,13 @@ def similar_customers(facts: DataFrame, threshold: float = 0.6, recall: float =
         lambda b: F.struct(b.alias("band"),
                            F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)).alias("bucket")))
     buckets = (sets.withColumn("_sig", signature)
-               .select("customer_id", F.explode(band_keys).alias("_b"))
-               .select("customer_id", "_b.band", "_b.bucket"))
-    a = buckets.select(F.col("customer_id").alias("customer1"), "band", "bucket")
-    b = buckets.select(F.col("customer_id").alias("customer2"), "band", "bucket")
-    candidates = (a.join(b, ["band", "bucket"]).where(F.col("customer1") < F.col("customer2"))
+               .select("customer_id", F.size("items").alias("n"), F.explode(band_keys).alias("_b"))
+               .select("customer_id", "n", "_b.band", "_b.bucket"))
+    a = buckets.select(F.col("customer_id").alias("customer1"), F.col("n").alias("n1"), "band", "bucket")
+    b = buckets.select(F.col("customer_id").alias("customer2"), F.col("n").alias("n2"), "band", "bucket")
+    # Sets of too different sizes cannot reach the threshold.
+    alike = F.least("n1", "n2") >= F.greatest("n1", "n2") * F.lit(threshold - 1e-9)
+    candidates = (a.join(b, ["band", "bucket"]).where((F.col("customer1") < F.col("customer2")) & alike)
                   .select("customer1", "customer2").distinct())
     s1 = sets.select(F.col("customer_id").alias("customer1"), F.col("items").alias("_a"))
     s2 = sets.select(F.col("customer_id").alias("customer2"), F.col("items").alias("_b"))

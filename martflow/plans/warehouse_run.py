@@ -28,6 +28,15 @@ REPORTS = [
     ("revenue_spikes", lambda f, y: reports.revenue_spikes(f)),
     ("store_quarterly_sales", lambda f, y: reports.store_quarterly_sales(f)),
 ]
+# The reports that need the facts of one year only.
+ONE_YEAR = {"top_products", "store_quarterly_growth"}
+
+
+def write_reports(facts: DataFrame, path: str, year: int, of_year: DataFrame | None = None) -> None:
+    """Write each report as Parquet below ``path``; ``of_year`` holds at least the facts of ``year``."""
+    for name, report in REPORTS:
+        source = of_year if of_year is not None and name in ONE_YEAR else facts
+        report(source, year).write.parquet(f"{path}/{name}")
 
 
 def run_warehouse(spark: SparkSession, warehouse: str, landing: DataFrame, out: str,
@@ -51,10 +60,9 @@ def run_warehouse(spark: SparkSession, warehouse: str, landing: DataFrame, out:
     steps.append(("load", "facts_added", facts.count() - before))
     catalog = export_catalog(spark, facts, customers, products, f"{out}/catalog_csv")
     steps.append(("export", "catalog", catalog.count()))
-    for name, report in REPORTS:
-        path = f"{out}/reports/{name}"
-        report(facts, year).write.parquet(path)
-        steps.append(("report", name, spark.read.parquet(path).count()))
+    write_reports(facts, f"{out}/reports", year, read_facts(spark, facts_path, year))
+    for name, _ in REPORTS:
+        steps.append(("report", name, spark.read.parquet(f"{out}/reports/{name}").count()))
     reports.publish_store_quarterly_sales(spark, facts_path)
     return spark.createDataFrame([(i + 1, s, n, c) for i, (s, n, c) in enumerate(steps)],
                                  "step int, stage string, name string, rows long")

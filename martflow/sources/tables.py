@@ -53,7 +53,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in expected.fields])
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fact table folder (partitioned by order year or not) as the 14 fact columns."""
+def read_facts(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Read a fact table folder (partitioned by order year or not) as the 14 fact columns.
+
+    With ``year``, the files of other years in a partitioned table are not opened.
+    """
     df = read_parquet(spark, path, schemas.FACTS)
+    if year is not None and schemas.ORDER_YEAR in df.columns:
+        df = df.where(F.col(schemas.ORDER_YEAR) == year)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FACTS.fields])

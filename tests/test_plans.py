@@ -76,3 +76,14 @@ def test_large_stored_tables_get_the_order_id_ranges(spark, data_root, monkeypat
                         read_table(spark, folder, "warehouse_facts"))
     scan = [line for line in _plan(df).split("\n") if "FileScan parquet" in line and "warehouse_facts" in line]
     assert all("GreaterThanOrEqual(order_id," in s and "LessThanOrEqual(order_id," in s for s in scan)
+
+
+def test_year_reports_open_only_their_year(spark, folder):
+    from martflow.operators import reports
+    from martflow.session import run_dir
+    from martflow.sources.tables import read_facts
+    path = f"{run_dir(spark, 't-year')}/facts"
+    load.write_facts(read_table(spark, folder, "warehouse_facts"), path, mode="errorifexists")
+    report = reports.store_quarterly_growth(read_facts(spark, path, 2020), 2020)
+    assert "(order_year" in _plan(report).split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(report.collect(), key=str) == sorted(reports.store_quarterly_growth(read_facts(spark, path), 2020).collect(), key=str)
