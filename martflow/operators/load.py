@@ -95,16 +95,19 @@ def load_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, custo
 
 def rebuild_facts(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
                   target: str, unmatched_path: str | None = None,
-                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int = BROADCAST_ROWS, view: str | None = None) -> DataFrame:
     """Build a fact table from all the lines, as into an empty warehouse, at the new folder ``target``.
 
     The replacement is written beside the old table, never over it: the write
-    fails if ``target`` exists, and readers switch to the new folder once it is
-    complete, so a failed rebuild leaves the current table untouched.
+    fails if ``target`` exists, so a failed rebuild leaves the current table
+    untouched. Once it is complete, the catalog view ``view`` (if named) is
+    pointed to it, which replaces the table for all who read the view.
     """
     if unmatched_path:
         report_unmatched(lines, products, unmatched_path)
     write_facts(new_facts(lines, products, customers, None, FACT_KEY, broadcast_rows), target, mode="errorifexists")
+    if view:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(FACT_COLUMNS)} FROM parquet.`{target}`")
     return read_facts(spark, target)
 
 

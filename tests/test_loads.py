@@ -141,3 +141,17 @@ def test_key_ranges_cover_every_key(spark):
     assert 1 <= len(ranges) <= 4
     assert all(any(lo <= i <= hi for lo, hi in ranges) for i in ids if i is not None)
     assert df.where(in_ranges("order_id", ranges)).count() == len(ids) - 1
+
+
+def test_a_rebuild_replaces_the_table_that_readers_see(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    lines, products, customers = (read_table(spark, folder, t) for t in ("order_lines", "products_data", "customers_data"))
+    out = run_dir(spark, "t-rebuild-view")
+    some = lines.where("order_id % 2 = 0")
+    try:
+        first = load.rebuild_facts(spark, some, products, customers, f"{out}/facts-1", view="rebuilt_facts").count()
+        assert spark.table("rebuilt_facts").count() == first
+        second = load.rebuild_facts(spark, lines, products, customers, f"{out}/facts-2", view="rebuilt_facts").count()
+        assert spark.table("rebuilt_facts").count() == second > first
+    finally:
+        spark.sql("DROP VIEW IF EXISTS rebuilt_facts")
