@@ -264,9 +264,14 @@ ORDER BY purchase_count DESC, product1, product2 LIMIT 5
 # ---------------------------------------------------------------- rollup
 
 def revenue_rollup(facts: DataFrame, limit: int | None = None) -> DataFrame:
-    """Revenue rolled up over store, supplier, product and year, with its grouping level."""
-    rolled = (facts.rollup("store_id", "supplier_id", "product_id", F.year("order_date").alias("year"))
-              .agg(_money_sum("total_sale", "total_revenue"), F.grouping_id().alias("_gid")))
+    """Revenue rolled up over store, supplier, product and year, with its grouping level.
+
+    A rollup copies its input once per level, so the facts are summed to the finest level first.
+    """
+    levels = ["store_id", "supplier_id", "product_id", "year"]
+    finest = (facts.groupBy(*levels[:3], F.year("order_date").alias("year"))
+              .agg(_money_sum("total_sale", "revenue")))
+    rolled = finest.rollup(*levels).agg(_money_sum("revenue", "total_revenue"), F.grouping_id().alias("_gid"))
     df = rolled.select((F.lit(4) - F.bit_count("_gid")).cast("int").alias("grouping_level"),
                        "store_id", "supplier_id", "product_id", "year", "total_revenue")
     return _report(df, ["store_id", "supplier_id", "product_id", "year", "grouping_level"], limit)
