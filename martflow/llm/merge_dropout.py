@@ -2,9 +2,10 @@
 
 A word's characters are merged pair by pair, best piece of the vocabulary
 first. Candidates wait in an agenda; each one taken from it is skipped with a
-given probability, so the same word is cut in different ways. Whether it is
-skipped follows from a hash of seed, variant, word, place and piece, never from a
-random generator: reruns and retried tasks give the same tokens.
+given probability, so the same word is cut in different ways, also within a
+document. A document's candidates are numbered in the order they are taken.
+Whether one is skipped follows from a hash of seed, document and number, never
+from a random generator: reruns and retried tasks give the same tokens.
 
 White space before a word is part of its first piece. Characters outside the
 vocabulary become one token per UTF-8 byte. Nothing is normalised, and text that
@@ -14,8 +15,10 @@ looks like a control token stays text, so every text is decoded exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +27,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOW = (1 << 32) - 1
-# Words whose tokens a task remembers.
+# Segmentations that a task remembers, and the longest word it remembers them for.
 MEMORY_WORDS = 1_000_000
+MEMORY_LENGTH = 24
 # Longest word whose agenda is searched in full for each merge.
 SHORT_WORD = 200
+# Candidates whose hashes are computed at once.
+CHUNK = 1 << 15
 
 
 def load_vocabulary(model_file: str) -> tuple[dict[str, int], list[int]]:
@@ -45,40 +50,63 @@ def load_vocabulary(model_file: str) -> tuple[dict[str, int], list[int]]:
     return dict(ordered), [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
+def skipped_numbers(key: int, n: int, skip_below: int) -> list[int]:
+    """Which of the numbers below ``n`` have a hash with ``key`` whose upper half is less than ``skip_below``."""
+    found: list[int] = []
+    for start in range(0, n if skip_below else 0, CHUNK):
+        # The finalizer of SplitMix64, whose n-th state is key + n * 0x9E3779B97F4A7C15.
+        x = np.arange(start, min(n, start + CHUNK), dtype=np.uint64)
+        x *= np.uint64(0x9E3779B97F4A7C15)
+        x += np.uint64(key)
+        x ^= x >> np.uint64(30)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(27)
+        x *= np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
+        found += (np.flatnonzero(x >> np.uint64(32) < np.uint64(skip_below)) + start).tolist()
+    return found
+
+
 class Segmenter:
     """Encodes and decodes texts with one vocabulary, seed and skipping probability."""
 
-    def __init__(self, pieces: dict[str, int], byte_ids: list[int], dropout: float, seed: int, variants: int):
-        self.ids, self.byte_ids, self.seed, self.variants = pieces, byte_ids, seed, variants
+    def __init__(self, pieces: dict[str, int], byte_ids: list[int], dropout: float, seed: int):
+        self.ids, self.byte_ids, self.seed = pieces, byte_ids, seed
         self.ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self.skip_below = int(dropout * (1 << 32))
-        self.noise = [xxhash.xxh64_intdigest(piece.encode(), seed) | 1 for piece in pieces]
         self.bytes_of = {i: piece.encode() for piece, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         # Words are encoded one by one unless a piece spans the space or newline between them.
         spans = any("\n" in p or " " in p.lstrip(" ") for p in pieces)
         self.words = re.compile(r"(?s).+" if spans else r" +[^ \n]*|\n|[^ \n]+").findall
-        self.memory: list[dict[str, tuple[int, ...]]] = [{} for _ in range(variants)]
+        # By word, or by word and the numbers of its skipped candidates.
+        self.memory: dict[str | tuple[str, tuple[int, ...]], tuple[int, tuple[int, ...]]] = {}
 
-    def encode_word(self, word: str, variant: int) -> tuple[int, ...]:
-        key = xxhash.xxh32_intdigest(word.encode(), self.seed * self.variants + variant) if self.skip_below else 0
+    def encode_word(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[int, tuple[int, ...]]:
+        """The number of candidates taken after the word, if it was ``taken`` before, and the word's token ids.
+
+        ``skips`` are the numbers of the candidates to skip, rising; those before the k-th are past.
+        """
+        parts, taken = (self._merged if len(word) <= SHORT_WORD else self._merged_long)(word, taken, skips, k)
         ids: list[int] = []
-        for part in (self._merged if len(word) <= SHORT_WORD else self._merged_long)(word, key):
+        for part in parts:
             piece = self.ids.get(part)
             if piece is None:
                 ids += [self.byte_ids[b] for b in part.encode()]
             else:
                 ids.append(piece)
-        return tuple(ids)
+        return taken, tuple(ids)
 
-    def _merged(self, word: str, key: int) -> list[str]:
+    def _merged(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[list[str], int]:
         """The word's pieces. The agenda is a list with the rank of each neighbouring pair."""
-        rank_of, none, skip = self.ranks.get, len(self.ranks), self.skip_below
-        parts = list(word)
-        agenda = [rank_of(pair, none) for pair in map(str.__add__, parts, parts[1:])]
+        rank_of, none = self.ranks.get, len(self.ranks)
+        parts, skip = list(word), skips[k]
+        agenda = list(map(rank_of, map(add, parts, parts[1:]), repeat(none)))
         while agenda and (rank := min(agenda)) < none:
             i = agenda.index(rank)
-            if skip and self.noise[rank] * (key + i) >> 16 & LOW < skip:
-                agenda[i] = none
+            taken += 1
+            if taken - 1 == skip:
+                agenda[i], k = none, k + 1
+                skip = skips[k]
                 continue
             parts[i] += parts.pop(i + 1)
             del agenda[i]
@@ -86,9 +114,9 @@ class Segmenter:
                 agenda[i - 1] = rank_of(parts[i - 1] + parts[i], none)
             if i < len(agenda):
                 agenda[i] = rank_of(parts[i] + parts[i + 1], none)
-        return parts
+        return parts, taken
 
-    def _merged_long(self, word: str, key: int) -> list[str]:
+    def _merged_long(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[list[str], int]:
         """The same for a text without breaks, however long: the agenda is a heap."""
         rank_of, n = self.ranks.get, len(word)
         # ends[i] is where the symbol starting at i ends, 0 once it is merged away; starts leads back from an end.
@@ -100,7 +128,9 @@ class Segmenter:
             middle = ends[left]
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two symbols has changed
-            if self.skip_below and self.noise[rank] * (key + left) >> 16 & LOW < self.skip_below:
+            taken += 1
+            if taken - 1 == skips[k]:
+                k += 1
                 continue
             ends[left], ends[middle], starts[end] = end, 0, left
             if left and (rank := rank_of(word[starts[left]:end])) is not None:
@@ -111,53 +141,72 @@ class Segmenter:
         while at < n:
             parts.append(word[at:ends[at]])
             at = ends[at]
-        return parts
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of ``text``; the variant of its words' segmentation follows from the text."""
-        variant = xxhash.xxh64_intdigest(text.encode(), self.seed) % self.variants
-        memory, ids = self.memory[variant], []
-        for word in self.words(" " + text) if text else ():
-            known = memory.get(word)
-            if known is None:
-                known = memory[word] = self.encode_word(word, variant)
-            ids += known
-        if sum(map(len, self.memory)) > MEMORY_WORDS:
-            for part in self.memory:
-                part.clear()
+        return parts, taken
+
+    def encode(self, text: str, document: object = None) -> list[int]:
+        """Token ids of ``text``. Which merges are skipped follows from the text and the id ``document``."""
+        if not text:
+            return []
+        key = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(str(document).encode(), self.seed))
+        # Each merge removes one pair and makes at most two new ones, so there are fewer than three candidates a character.
+        skips = skipped_numbers(key, 3 * len(text), self.skip_below)
+        skips.append(1 << 62)
+        memory, ids, taken, k = self.memory, [], 0, 0
+        for word in self.words(" " + text):
+            known, own = memory.get(word), ()
+            while known and skips[k] < taken + known[0]:
+                own += (skips[k] - taken,)
+                k += 1
+                known = memory.get((word, own))
+            if known:
+                taken += known[0]
+                ids += known[1]
+                continue
+            k -= len(own)
+            after, found = self.encode_word(word, taken, skips, k)
+            own = ()
+            while skips[k] < after:
+                own += (skips[k] - taken,)
+                k += 1
+            if len(word) <= MEMORY_LENGTH:
+                memory[(word, own) if own else word] = after - taken, found
+            taken = after
+            ids += found
+        if len(memory) > MEMORY_WORDS:
+            memory.clear()
         return ids
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """doc_id, n_tokens and ids of every row. A null or empty text has no tokens; repeated rows are all encoded.
 
-    ``variants`` is how many ways of cutting a word occur side by side for one seed;
-    another seed gives others. Without dropout the ids are those of SentencePiece.
+    Every occurrence of a word is cut anew; rows with equal id and text are cut
+    alike. Without dropout the ids are those of SentencePiece.
     """
-    return _map_documents(docs, model_file, dropout, seed, variants, id_column, text_column, False)
+    return _map_documents(docs, model_file, dropout, seed, id_column, text_column, False)
 
 
-def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
+def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Like ``encode_documents``, with the text that decoding the ids gives in column decoded."""
-    return _map_documents(docs, model_file, dropout, seed, variants, id_column, text_column, True)
+    return _map_documents(docs, model_file, dropout, seed, id_column, text_column, True)
 
 
-def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int, variants: int, id_column: str,
+def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int, id_column: str,
                    text_column: str, decoded: bool) -> DataFrame:
     pieces, byte_ids = load_vocabulary(model_file)
     # The vocabulary has a fixed size, about a megabyte.
     vocabulary = docs.sparkSession.sparkContext.broadcast((pieces, byte_ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(*vocabulary.value, dropout, seed, variants)
+        segmenter = Segmenter(*vocabulary.value, dropout, seed)
         for batch in batches:
             for row in range(batch.num_rows):
-                ids = segmenter.encode(batch.column(1)[row].as_py() or "")
+                ids = segmenter.encode(batch.column(1)[row].as_py() or "", batch.column(0)[row].as_py())
                 columns = [batch.column(0).slice(row, 1), pa.array([len(ids)], pa.int64()),
                            pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(np.array(ids, np.int32)))]
                 if decoded:

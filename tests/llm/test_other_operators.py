@@ -22,9 +22,32 @@ def test_encoding_is_lossless_and_repeatable(documents):
     assert sorted(map(str, first)) != sorted(map(str, merge_dropout.round_trip(documents, piece_model(), 0.3, seed=2).collect()))
 
 
+@needs_tokenizers
+def test_each_occurrence_of_a_word_is_cut_anew(spark):
+    docs = spark.createDataFrame([(i, "internationally " * 40) for i in range(5)], "doc_id long, text string")
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    cuts = []
+    for row in merge_dropout.encode_documents(docs, piece_model(), 0.3).collect():
+        pieces = " ".join(map(model.id_to_piece, row.ids))
+        cuts.append([cut for cut in pieces.split("▁") if len(cut) > 1])
+    assert min(len(set(cut)) for cut in cuts) > 5
+    assert len(set(map(tuple, cuts))) == 5
+
+
+@needs_tokenizers
+def test_remembered_cuts_equal_fresh_ones(monkeypatch):
+    text = " ".join(f"internationally known{i % 7} words\nünd 漢字" for i in range(300))
+    vocabulary = merge_dropout.load_vocabulary(piece_model())
+    remembered = merge_dropout.Segmenter(*vocabulary, 0.2, 0).encode(text, 1)
+    monkeypatch.setattr(merge_dropout, "MEMORY_LENGTH", 0)
+    assert merge_dropout.Segmenter(*vocabulary, 0.2, 0).encode(text, 1) == remembered
+    monkeypatch.setattr(merge_dropout, "SHORT_WORD", 0)
+    assert merge_dropout.Segmenter(*vocabulary, 0.2, 0).encode(text, 1) == remembered
+
+
 @needs_tokenizers
 def test_encoding_without_dropout_is_sentencepieces():
-    segmenter = merge_dropout.Segmenter(*merge_dropout.load_vocabulary(piece_model()), 0.0, 0, 1)
+    segmenter = merge_dropout.Segmenter(*merge_dropout.load_vocabulary(piece_model()), 0.0, 0)
     model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
     for text in ("", "  two  spaces\tand\n\nlines ", "Ünïcode 漢字 🙂", "<s> [x] </s>", "long" * 300):
         assert segmenter.encode(text) == model.encode(text)
