@@ -4,7 +4,9 @@ Every document is described by a vector of transformed text statistics. For
 each language and source a minimum-covariance-determinant estimate finds the
 centre and spread of the most compact three quarters of the documents, so junk
 cannot widen the limits that should reject it. Documents too far from that
-centre by Mahalanobis distance are rejected.
+centre by Mahalanobis distance are rejected. The fewer documents an estimate
+rests on, the more its distances are shrunk, so small groups are judged mildly
+and never by the limits of another group.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ SYMBOLS = "#*$%&|<>"
 LEAST_SPREAD = {"word_length": 0.12, "symbols": 0.055, "dup_lines": 0.2, "repeats": 0.2}
 # Share of a group's documents that the estimate rests on.
 CORE = 0.75
-# Groups with fewer documents are judged with the others of their language, then with all.
-GROUP_ROWS = 500
 
 
 def text_statistics(text: Column) -> Column:
@@ -79,12 +79,15 @@ def features() -> dict[str, Column]:
 
 def _moments(names: Sequence[str]) -> list[Column]:
     pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
-    return ([F.avg(n).alias(f"mean_{n}") for n in names]
+    return ([F.count(F.lit(1)).alias("core_rows")] + [F.avg(n).alias(f"mean_{n}") for n in names]
             + [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in pairs])
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Adds d2, the squared Mahalanobis distance, by forward substitution through the Cholesky factor."""
+    """Adds d2, the squared Mahalanobis distance, by forward substitution through the Cholesky factor.
+
+    With m documents behind an estimate of p statistics, d2 is shrunk by m / (m + p).
+    """
     factor: dict[tuple[str, str], str] = {}
     side = estimates
     for i, a in enumerate(names):
@@ -96,7 +99,7 @@ def _with_distance(rows: DataFrame, estimates: DataFrame, names: Sequence[str])
             factor[a, b] = f"l_{a}_{b}"
             side = side.withColumn(factor[a, b], F.sqrt(F.greatest(rest, F.lit(0.0)) + least) if a == b
                                    else rest / F.col(factor[b, b]))
-    kept = ["kind", *[f"mean_{n}" for n in names], *factor.values()]
+    kept = ["kind", "core_rows", *[f"mean_{n}" for n in names], *factor.values()]
     joined = rows.join(join_side(stored(side.select(*kept), "estimates")), "kind")
     solved: list[str] = []
     for i, a in enumerate(names):
@@ -105,7 +108,8 @@ def _with_distance(rows: DataFrame, estimates: DataFrame, names: Sequence[str])
             rest = rest - F.col(factor[a, b]) * F.col(z)
         solved.append(f"z_{a}")
         joined = joined.withColumn(f"z_{a}", rest / F.col(factor[a, a]))
-    return joined.withColumn("d2", sum((F.col(z) * F.col(z) for z in solved), F.lit(0.0))).select(*rows.columns, "d2")
+    shrunk = F.col("core_rows") / (F.col("core_rows") + len(names))
+    return joined.withColumn("d2", shrunk * sum((F.col(z) * F.col(z) for z in solved), F.lit(0.0))).select(*rows.columns, "d2")
 
 
 def robust_distances(rows: DataFrame, names: Sequence[str], steps: int = 3) -> DataFrame:
@@ -126,16 +130,9 @@ def robust_distances(rows: DataFrame, names: Sequence[str], steps: int = 3) -> D
 
 
 def _kind(rows: DataFrame) -> DataFrame:
-    """Adds kind: language and source, or a wider group where there are too few documents."""
+    """Adds kind: language and source, each of which may be null."""
     text = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
-    keyed = rows.withColumn("lang_key", text("lang")).withColumn("source_key", text("source"))
-    pairs = keyed.groupBy("lang_key", "source_key").agg(F.count(F.lit(1)).alias("n"))
-    narrow = F.col("n") >= GROUP_ROWS
-    langs = (pairs.where(~narrow).groupBy("lang_key").agg(F.sum("n").alias("n_left")))
-    kinds = pairs.join(langs, "lang_key", "left").select("lang_key", "source_key", (
-        F.when(narrow, F.concat_ws("\n", "lang_key", "source_key"))
-        .when(F.col("n_left") >= GROUP_ROWS, F.col("lang_key")).otherwise("all")).alias("kind"))
-    return keyed.join(join_side(stored(kinds, "kinds")), ["lang_key", "source_key"]).drop("lang_key", "source_key")
+    return rows.withColumn("kind", F.concat_ws("\n", text("lang"), text("source")))
 
 
 def judge(docs: DataFrame, cutoff: float = 21.0, min_words: int = 50, max_repeat_percent: int = 50,

@@ -97,6 +97,16 @@ def test_text_statistics_and_rules(documents):
     assert {r.doc_id for r in rows if r.kept} >= set(range(1, 40))
 
 
+def test_small_sources_are_judged_by_their_own_documents(spark):
+    # Made-up texts: prose without symbols, a source with about 8% symbols, and junk that is half symbols.
+    text = lambda i, marks, mark="&": " ".join(f"w{i}x{j}" + mark * (j < marks) for j in range(60))
+    rows = [(i, text(i, 0), "en", f"prose{i % 12}") for i in range(600)]
+    rows += [(i, text(i, 40 + i % 5), "en", "code") for i in range(1000, 1030)]
+    rows += [(2000, text(2000, 42), "en", "single"), (3000, text(3000, 60, "#$%&|<>*"), "en", "prose1")]
+    judged = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(2))
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [3000]
+
+
 def test_mix_takes_each_sources_share(documents):
     sized = documents.withColumn("size", mixing.word_count(F.col("text")))
     curriculum = mixing.cyclic_curriculum(documents.select("source").distinct(), (3, 1, 2))
