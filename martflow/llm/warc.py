@@ -128,8 +128,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, dat
     known = stored(marked.select("page_id", "size", "digest"), "payload-digests").where("page_id IS NOT NULL")
     firsts = (known.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
               .agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last").drop("last"))
-    revisits = stored(known.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    rows = (marked.join(join_side(revisits), "page_id", "left")
+    revisits = stored(known.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    rows = (marked.join(join_side(revisits), ["page_id", "digest"], "left")
             .select("page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise("").alias("html"), "size", "digest", "refers_to"))
     captures = stored(rows.mapInArrow(_archive(folder, date), f"key string, {FILE_TYPE}"), "captures")
     blocks = captures.repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")

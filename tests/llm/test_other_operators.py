@@ -112,3 +112,13 @@ def test_archive_round_trip(spark):
         assert r.payload is None if r.refers_to else bytes(r.payload) == data
     one = warc.look_up(spark, folder, table.where("page_id = 5").select("url")).collect()
     assert sorted(r.page_id for r in one) == [1, 5]
+
+
+def test_pages_with_one_id_keep_their_own_payloads(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/1", "same"), (2, "http://a.example/2", "same"), (2, "http://a.example/3", "other")],
+                                  "page_id long, url string, html string")
+    target = run_dir(spark, "archive")
+    warc.write_archive(pages, target)
+    found = {r.url: (r.record_type, r.payload and bytes(r.payload)) for r in warc.look_up(spark, target, pages.select("url")).collect()}
+    assert found == {"http://a.example/1": ("response", b"same"), "http://a.example/2": ("revisit", None),
+                     "http://a.example/3": ("response", b"other")}
