@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import embeddings, line_dedup, merge_dropout, mixing, outliers, repeats, simhash, warc
+from martflow.llm import (embeddings, exact_dedup, line_dedup, merge_dropout, mixing, outliers, repeats, search, simhash,
+                          warc)
 from martflow.session import run_dir
 from martflow.sources.tables import table_path
 
@@ -84,3 +85,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archive(pages, target)
     return warc.look_up(spark, target, pages.select("url")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the one of equal texts that stays, the last, and the digest of its text in lower case."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return exact_dedup.find_copies(docs, keep="last").select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.sha2("content", 256).alias("text_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item."""
+    return search.search(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"), k=20)
