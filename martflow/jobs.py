@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, load, master, products,
-                                reports, sketches, star)
+from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, levels, load, master, prices,
+                                products, reports, sequences, sketches, star)
 from martflow.plans import catalog
 from martflow.session import run_dir
 from martflow.sources import landing as feeds
@@ -345,3 +345,20 @@ def supplier_share_of_store(spark: SparkSession, folder: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohorts: of the customers whose first order fell in a month, how many ordered n months later."""
     return analytics.customer_cohort_retention(facts(spark, folder))
+
+
+# ---------------------------------------------------------------- prices in force, lasting changes, sequences
+
+def sales_at_price_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored sale with the product price in force on its day."""
+    return prices.sales_at_price_in_force(facts(spark, folder), read_table(spark, folder, "products_data"))
+
+
+def lasting_revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a product's daily revenue moved to a level that lasted for at least 90 days."""
+    return levels.lasting_revenue_changes(facts(spark, folder))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of products that at least a tenth of all customers bought one after another."""
+    return sequences.purchase_sequences(facts(spark, folder))

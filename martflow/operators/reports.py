@@ -105,6 +105,14 @@ def store_quarterly_growth(facts: DataFrame, year: int = 2019, limit: int | None
     return _report(df, ["store_id", "quarter"], limit)
 
 
+# Growth from the revenue of row p to that of row c in percent.
+GROWTH_RATE_SQL = """CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+            ELSE sign((c.revenue - p.revenue) * p.revenue)
+                 * ((2 * 10000 * abs(CAST((c.revenue - p.revenue) * 100 AS HUGEINT))
+                     + abs(CAST(p.revenue * 100 AS HUGEINT)))
+                    // (2 * abs(CAST(p.revenue * 100 AS HUGEINT)))) / 100.0 END"""
+
+
 def growth_sql(where: str, source: str = "warehouse_facts", prelude: str = "") -> str:
     """Quarter-on-quarter growth as SQL over ``source``; ``prelude`` adds CTEs before it."""
     return f"""
@@ -114,11 +122,7 @@ WITH {prelude}q AS (
   GROUP BY ALL
 )
 SELECT c.store_id, c.quarter, c.revenue AS current_revenue, p.revenue AS previous_revenue,
-       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
-            ELSE sign((c.revenue - p.revenue) * p.revenue)
-                 * ((2 * 10000 * abs(CAST((c.revenue - p.revenue) * 100 AS HUGEINT))
-                     + abs(CAST(p.revenue * 100 AS HUGEINT)))
-                    // (2 * abs(CAST(p.revenue * 100 AS HUGEINT)))) / 100.0 END AS growth_rate
+       {GROWTH_RATE_SQL} AS growth_rate
 FROM q c LEFT JOIN q p ON p.store_id = c.store_id AND p.quarter = c.quarter - 1
 """
 
