@@ -27,13 +27,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Segmentations that a task remembers, and the longest word it remembers them for.
-MEMORY_WORDS = 1_000_000
+# Segmentations with and without skipped merges that a Python worker remembers, and the longest word it remembers them for.
+MEMORY_WORDS = 800_000
 MEMORY_LENGTH = 24
 # Longest word whose agenda is searched in full for each merge.
 SHORT_WORD = 200
 # Candidates whose hashes are computed at once.
 CHUNK = 1 << 15
+# Each merge removes one pair of neighbours and makes at most two new ones, so a character has fewer candidates than this.
+MOST_CANDIDATES = 3
+# Tokens after which a batch of results is handed over.
+BATCH_TOKENS = 1 << 20
 
 
 def load_vocabulary(model_file: str) -> tuple[dict[str, int], list[int]]:
@@ -78,28 +82,33 @@ class Segmenter:
         # Words are encoded one by one unless a piece spans the space or newline between them.
         spans = any("\n" in p or " " in p.lstrip(" ") for p in pieces)
         self.words = re.compile(r"(?s).+" if spans else r" +[^ \n]*|\n|[^ \n]+").findall
-        # By word, or by word and the numbers of its skipped candidates.
-        self.memory: dict[str | tuple[str, tuple[int, ...]], tuple[int, tuple[int, ...]]] = {}
+        # What became of a word: the number of its candidates, its ids and its merges; with skipped candidates, by their numbers too.
+        self.whole: dict[str, tuple[int, tuple[int, ...], bytes]] = {}
+        self.cut: dict[tuple[str, tuple[int, ...]], tuple[int, tuple[int, ...]]] = {}
 
-    def encode_word(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[int, tuple[int, ...]]:
-        """The number of candidates taken after the word, if it was ``taken`` before, and the word's token ids.
+    def encode_word(self, word: str, taken: int, skips: Sequence[int], k: int, start: bytes = b"") -> tuple[int, tuple[int, ...], bytes]:
+        """The number of candidates taken after the word, if it was ``taken`` before, its token ids and its merges.
 
         ``skips`` are the numbers of the candidates to skip, rising; those before the k-th are past.
+        ``start`` holds merges that are known to come first.
         """
-        parts, taken = (self._merged if len(word) <= SHORT_WORD else self._merged_long)(word, taken, skips, k)
-        ids: list[int] = []
-        for part in parts:
-            piece = self.ids.get(part)
-            if piece is None:
-                ids += [self.byte_ids[b] for b in part.encode()]
-            else:
-                ids.append(piece)
-        return taken, tuple(ids)
-
-    def _merged(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[list[str], int]:
+        if len(word) <= SHORT_WORD:
+            parts, taken, merges = self._merged(word, taken, skips, k, start)
+        else:
+            (parts, taken), merges = self._merged_long(word, taken, skips, k), b""
+        ids = tuple(map(self.ids.get, parts))
+        if None in ids:  # characters outside the vocabulary
+            ids = tuple(i for part, piece in zip(parts, ids)
+                        for i in ((piece,) if piece is not None else [self.byte_ids[b] for b in part.encode()]))
+        return taken, ids, merges
+
+    def _merged(self, word: str, taken: int, skips: Sequence[int], k: int, start: bytes) -> tuple[list[str], int, bytes]:
         """The word's pieces. The agenda is a list with the rank of each neighbouring pair."""
         rank_of, none = self.ranks.get, len(self.ranks)
-        parts, skip = list(word), skips[k]
+        parts, skip, merges = list(word), skips[k], list(start)
+        for i in start:
+            parts[i] += parts.pop(i + 1)
+        taken += len(start)
         agenda = list(map(rank_of, map(add, parts, parts[1:]), repeat(none)))
         while agenda and (rank := min(agenda)) < none:
             i = agenda.index(rank)
@@ -108,13 +117,14 @@ class Segmenter:
                 agenda[i], k = none, k + 1
                 skip = skips[k]
                 continue
+            merges.append(i)
             parts[i] += parts.pop(i + 1)
             del agenda[i]
             if i:
                 agenda[i - 1] = rank_of(parts[i - 1] + parts[i], none)
             if i < len(agenda):
                 agenda[i] = rank_of(parts[i] + parts[i + 1], none)
-        return parts, taken
+        return parts, taken, bytes(merges)
 
     def _merged_long(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[list[str], int]:
         """The same for a text without breaks, however long: the agenda is a heap."""
@@ -143,37 +153,56 @@ class Segmenter:
             at = ends[at]
         return parts, taken
 
-    def encode(self, text: str, document: object = None) -> list[int]:
+    def skips(self, text: str, document: object, reach: int = MOST_CANDIDATES) -> list[int]:
+        """The numbers of the candidates to skip among the text's first ``reach`` per character."""
+        key = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(str(document).encode(), self.seed))
+        return skipped_numbers(key, reach * len(text), self.skip_below)
+
+    def encode(self, text: str, document: object = None, reach: int = 1) -> list[int]:
         """Token ids of ``text``. Which merges are skipped follows from the text and the id ``document``."""
         if not text:
             return []
-        key = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(str(document).encode(), self.seed))
-        # Each merge removes one pair and makes at most two new ones, so there are fewer than three candidates a character.
-        skips = skipped_numbers(key, 3 * len(text), self.skip_below)
+        skips = self.skips(text, document, reach)
         skips.append(1 << 62)
-        memory, ids, taken, k = self.memory, [], 0, 0
+        whole, cut, ids, taken, k = self.whole, self.cut, [], 0, 0
+        skip = skips[0]
         for word in self.words(" " + text):
-            known, own = memory.get(word), ()
-            while known and skips[k] < taken + known[0]:
-                own += (skips[k] - taken,)
-                k += 1
-                known = memory.get((word, own))
+            known, own, merges = whole.get(word), (), b""
             if known:
-                taken += known[0]
-                ids += known[1]
-                continue
+                after = taken + known[0]
+                if after <= skip:
+                    taken = after
+                    ids += known[1]
+                    continue
+                merges = known[2]
+                while known and skips[k] < taken + known[0]:
+                    own += (skips[k] - taken,)
+                    k += 1
+                    known = cut.get((word, own))
+                skip = skips[k]
+                if known:
+                    taken += known[0]
+                    ids += known[1]
+                    continue
             k -= len(own)
-            after, found = self.encode_word(word, taken, skips, k)
+            # Up to the first skipped candidate, the merges are those of the word without any.
+            after, found, merges = self.encode_word(word, taken, skips, k, merges[:own[0]] if own else b"")
             own = ()
             while skips[k] < after:
                 own += (skips[k] - taken,)
                 k += 1
             if len(word) <= MEMORY_LENGTH:
-                memory[(word, own) if own else word] = after - taken, found
-            taken = after
+                if own:
+                    cut[word, own] = after - taken, found
+                else:
+                    whole[word] = after - taken, found, merges
+            taken, skip = after, skips[k]
             ids += found
-        if len(memory) > MEMORY_WORDS:
-            memory.clear()
+        if reach < MOST_CANDIDATES and taken > reach * len(text):  # rare: most texts have fewer candidates than characters
+            return self.encode(text, document, MOST_CANDIDATES)
+        for memory in (whole, cut):
+            if len(memory) > MEMORY_WORDS:
+                memory.clear()
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -198,20 +227,34 @@ def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int
 
 def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int, id_column: str,
                    text_column: str, decoded: bool) -> DataFrame:
-    pieces, byte_ids = load_vocabulary(model_file)
-    # The vocabulary has a fixed size, about a megabyte.
-    vocabulary = docs.sparkSession.sparkContext.broadcast((pieces, byte_ids))
+    # The vocabulary has a fixed size, about a megabyte. Python workers keep what was broadcast, so the
+    # segmenter put beside it remembers words from one task to the next.
+    shared = docs.sparkSession.sparkContext.broadcast((load_vocabulary(model_file), {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(*vocabulary.value, dropout, seed)
+        vocabulary, kept = shared.value
+        if not kept:
+            kept["segmenter"] = Segmenter(*vocabulary, dropout, seed)
+        segmenter = kept["segmenter"]
+
+        def results(doc_ids: pa.Array, found: list[np.ndarray], texts: list[str]) -> pa.RecordBatch:
+            sizes = np.array([len(ids) for ids in found])
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            columns = [doc_ids, pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))]
+            return pa.RecordBatch.from_arrays(columns + [pa.array(texts, pa.string())] * decoded,
+                                              ["doc_id", "n_tokens", "ids", "decoded"][:3 + decoded])
+
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids = segmenter.encode(batch.column(1)[row].as_py() or "", batch.column(0)[row].as_py())
-                columns = [batch.column(0).slice(row, 1), pa.array([len(ids)], pa.int64()),
-                           pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(np.array(ids, np.int32)))]
+            found, texts, tokens, start = [], [], 0, 0
+            for row, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
+                ids = segmenter.encode(text.as_py() or "", doc_id)
+                found.append(np.array(ids, np.int32))
                 if decoded:
-                    columns.append(pa.array([segmenter.decode(ids)], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][:len(columns)])
+                    texts.append(segmenter.decode(ids))
+                tokens += len(ids)
+                if tokens >= BATCH_TOKENS or row == batch.num_rows - 1:
+                    yield results(batch.column(0).slice(start, len(found)), found, texts)
+                    found, texts, tokens, start = [], [], 0, row + 1
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
