@@ -26,9 +26,12 @@ from martflow.llm.components import connected_components
 
 # The pivots are picked from this many vectors, the ones with the smallest hashes.
 PIVOT_SAMPLE = 4_096
-PIVOTS = 256
+# One pivot for so many vectors, between these limits: more pivots make shorter lists.
+PIVOT_ROWS = 50
+LEAST_PIVOTS, MOST_PIVOTS = 256, 1_024
 PIVOTS_APART = 0.7
-NEAREST = 3
+# Pivots that describe a vector. With five, at least 95% of the pairs just above a cosine of 0.95 share two of them.
+NEAREST = 5
 BLOCK_ROWS = 1_024
 
 
@@ -51,11 +54,12 @@ def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, size: int) -> np.ndarray:
-    """Up to ``PIVOTS`` of the sampled vectors, no two with a cosine of ``PIVOTS_APART`` or more."""
+    """Some of the sampled vectors, no two with a cosine of ``PIVOTS_APART`` or more."""
+    most = min(MOST_PIVOTS, max(LEAST_PIVOTS, vectors.count() // PIVOT_ROWS))
     sample = vectors.orderBy("h1", "h2").limit(PIVOT_SAMPLE).select("vector").toArrow().column(0).combine_chunks()
     chosen = np.zeros((0, size))
     for row in _matrix(sample, size) if len(sample) else ():
-        if len(chosen) < PIVOTS and (chosen @ row < PIVOTS_APART).all():
+        if len(chosen) < most and (chosen @ row < PIVOTS_APART).all():
             chosen = np.vstack([chosen, row])
     return chosen
 
