@@ -28,6 +28,7 @@ from martflow.llm.common import join_side, stored
 BLOCK_LINES = 3_000
 # Bytes of archive or index that one task reads.
 TASK_BYTES = 8 << 20
+MOST_TASKS = 10_000
 FILE_TYPE = "file string, offset long, length long"
 PRINTABLE = "".join(map(chr, range(33, 127)))
 
@@ -206,8 +207,10 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
 
     def in_order(ranges: DataFrame) -> DataFrame:
         """Ranges sorted by place, about ``TASK_BYTES`` to read in each partition."""
-        size = ranges.agg(F.sum("length")).first()[0] or 0
-        return (ranges.repartitionByRange(1 + size // TASK_BYTES, "file", "offset", "key")
+        size = ranges.select("file", "offset", "length").distinct().agg(F.sum("length")).first()[0] or 0
+        tasks = min(MOST_TASKS, 1 + size // TASK_BYTES)
+        # Spark samples these columns to the driver, so long names are hashed.
+        return (ranges.repartitionByRange(tasks, F.xxhash64("file"), "offset", F.xxhash64("key"))
                 .sortWithinPartitions("file", "offset", "key"))
 
     blocks = stored(keys.mapInArrow(_locate(folder), schema), "index-blocks")
