@@ -109,27 +109,26 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
                      key_source: DataFrame | None = None) -> DataFrame:
     """The candidates whose key does not occur in ``stored`` (insert-ignore).
 
-    ``bound`` is any DataFrame whose row count bounds the number of candidate
-    keys (for example the raw transaction feed, which Parquet counts from
-    metadata). When it is small enough, the stored keys are first reduced with a
-    broadcast semi-join on the candidate keys, so the stored table is never
-    shuffled; its scan is also limited to the ranges of the first key column
-    that the candidates touch, which skips row groups of a table written
-    clustered on that column. ``key_source`` is any DataFrame holding every
+    The scan of a large stored table is limited to the ranges of the first key
+    column that the candidates touch, which skips row groups of a table written
+    clustered on that column. ``bound`` is any DataFrame whose row count bounds
+    the number of candidate keys (for example the raw transaction feed, which
+    Parquet counts from metadata). When it is small enough, the stored keys are
+    also reduced with a broadcast semi-join on the candidate keys, so the stored
+    table is never shuffled. ``key_source`` is any DataFrame holding every
     candidate key (a superset is fine), read instead of recomputing the
     candidates.
     """
     keys = list(keys)
     stored_keys = stored.select(*keys)
-    probe = candidates if bound is None else bound
-    if has_at_most(probe, broadcast_rows):
-        source = candidates if key_source is None else key_source
+    source = candidates if key_source is None else key_source
+    integral = dict(source.dtypes).get(keys[0]) in ("bigint", "int", "smallint", "tinyint")
+    worth_pruning = integral and estimated_bytes(stored_keys) > RANGE_PRUNING_BYTES
+    ranges = key_ranges(source, keys[0]) if worth_pruning else None
+    if ranges:
+        stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
+    if has_at_most(candidates if bound is None else bound, broadcast_rows):
         candidate_keys = source.select(*keys).dropDuplicates(keys)
-        integral = dict(source.dtypes).get(keys[0]) in ("bigint", "int", "smallint", "tinyint")
-        worth_pruning = integral and estimated_bytes(stored_keys) > RANGE_PRUNING_BYTES
-        ranges = key_ranges(source, keys[0]) if worth_pruning else None
-        if ranges:
-            stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)
         # hits is a subset of the candidate keys, so its size has the same bound.
         return candidates.join(F.broadcast(hits), keys, "left_anti")

@@ -67,15 +67,16 @@ def test_reports_read_only_the_columns_they_use(plans):
     assert "ReadSchema: struct<order_date:date,product_name:string,total_sale:decimal(18,2)>" in scan
 
 
-def test_large_stored_tables_get_the_order_id_ranges(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 1])
+def test_large_stored_tables_get_the_order_id_ranges(spark, data_root, monkeypatch, broadcast_rows):
     from martflow.operators import keys
     monkeypatch.setattr(keys, "RANGE_PRUNING_BYTES", 0)
     folder = f"{data_root}/sf0.001"
     lines = read_table(spark, folder, "order_lines")
     df = load.new_facts(lines, read_table(spark, folder, "products_data"), read_table(spark, folder, "customers_data"),
-                        read_table(spark, folder, "warehouse_facts"))
+                        read_table(spark, folder, "warehouse_facts"), broadcast_rows=broadcast_rows)
     scan = [line for line in _plan(df).split("\n") if "FileScan parquet" in line and "warehouse_facts" in line]
-    assert all("GreaterThanOrEqual(order_id," in s and "LessThanOrEqual(order_id," in s for s in scan)
+    assert scan and all("GreaterThanOrEqual(order_id," in s and "LessThanOrEqual(order_id," in s for s in scan)
 
 
 def test_year_reports_open_only_their_year(spark, folder):
