@@ -64,7 +64,10 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
-    """A byte-level vocabulary from lines of base64 token and rank, without special tokens."""
+    """A byte-level vocabulary from lines of base64 token and rank, without special tokens.
+
+    The file need only exist where this is called: tasks get the vocabulary by a broadcast.
+    """
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -89,16 +92,20 @@ def pack_conversations(turns: DataFrame, rank_file: str) -> DataFrame:
     the first new token in the shard, ``position`` its position id. Token k of the row
     has position + k and attends to all intervals ``attends`` and to the row's tokens
     up to itself. ``trained`` are the intervals, within ``ids``, of the assistant's texts.
+    A row without conv_id is a conversation of its own.
     """
+    vocabulary = turns.sparkSession.sparkContext.broadcast(load_encoding(rank_file))
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn"))
+    whole = (rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+             .unionByName(rows.where("conv_id IS NULL").select("conv_id", F.array("turn").alias("turns"))))
     path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
     ordered = (whole.select("conv_id", F.transform("turns", lambda t: t["role"]).alias("roles"),
                             F.transform("turns", lambda t: t["text"]).alias("texts"), path.alias("path"))
                .repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, shard, begin = load_encoding(rank_file), uuid.uuid4().hex, 0
+        encoding, shard, begin = vocabulary.value, uuid.uuid4().hex, 0
         stack: list[tuple[tuple[str, str], int, int]] = []  # turns of the conversation before, with their tokens' place
         for batch in batches:
             for conv_id, roles, texts in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -127,10 +134,11 @@ def pack_conversations(turns: DataFrame, rank_file: str) -> DataFrame:
 
 def read_conversations(packed: DataFrame, rank_file: str) -> DataFrame:
     """conv_id, formatted, turns (role and text) and trained (texts under the loss mask), read from packed tokens alone."""
+    vocabulary = packed.sparkSession.sparkContext.broadcast(load_encoding(rank_file))
     ordered = packed.repartition("shard").sortWithinPartitions("shard", "begin", F.size("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, current = load_encoding(rank_file), None
+        encoding, current = vocabulary.value, None
         rows: list[tuple[int, list[int], list[dict]]] = []  # those that the present row may attend to
         for batch in batches:
             for conv_id, shard, begin, _, attends, ids, trained in zip(*(c.to_pylist() for c in batch.columns)):

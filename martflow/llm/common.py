@@ -18,6 +18,10 @@ BROADCAST_ROWS = 500_000
 # Most elements of a list column in such rows: a few hundred MB of pairs of numbers.
 BROADCAST_ELEMENTS = 16_000_000
 
+# Groups with more than 1 / HOT_SHARE of all rows are hot; there are fewer than HOT_SHARE of them.
+HOT_SHARE = 10_000
+HOT_LEAST = 200
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also when ``body`` uses it within lambdas."""
@@ -50,3 +54,15 @@ def join_side(df: DataFrame, rows: int = BROADCAST_ROWS, lists: str | None = Non
         return F.broadcast(df) if df.count() <= rows else df
     n_rows, n_elements = df.agg(F.count(F.lit(1)), F.sum(F.size(lists).cast("long"))).first()
     return F.broadcast(df) if n_rows <= rows and (n_elements or 0) <= BROADCAST_ELEMENTS else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of their group. ``groups`` has one row per group, and in ``size`` its number of rows.
+
+    The few hot groups are sent to all tasks, so that their many rows stay where they
+    are. All others meet their rows by a shuffle. Both tables should be stored, as each is read twice.
+    """
+    limit = max(HOT_LEAST, (groups.agg(F.sum(size)).first()[0] or 0) // HOT_SHARE)
+    hot, others = groups.where(F.col(size) > limit).drop(size), groups.where(F.col(size) <= limit).drop(size)
+    spread = rows.join(F.broadcast(hot), keys)
+    return spread.unionByName(rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(others, keys))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.common import join_side, stored
+from martflow.llm.common import join_groups, join_side, stored
 from martflow.llm.components import connected_components
 
 # The pivots are picked from this many vectors, the ones with the smallest hashes.
@@ -168,8 +168,8 @@ def near_vectors(table: DataFrame, least: float = 0.95, id_column: str = "vec_id
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(found.select(F.col("id").alias("a"), "b"))
     labels = stored(entries.join(counts, "id", "left").join(components, entries["id"] == components["node"], "left").select(
-        "h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        "h1", "h2", "weight", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id")), "vector-labels")
-    known = rows.select("vec_id", "usable", "h1", "h2").join(join_side(labels), ["h1", "h2"], "left")
-    return known.select("vec_id", F.when(F.col("usable"), F.col("n_links")).otherwise(0).alias("n_links"),
-                        F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id"))
+    keys = stored(rows.select("vec_id", "usable", "h1", "h2"), "vector-keys")
+    linked = join_groups(keys.where("usable"), labels, ["h1", "h2"], "weight").select("vec_id", "n_links", "component_id")
+    return linked.unionByName(keys.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"))

@@ -17,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.common import ascii_lower, stored
+from martflow.llm.common import HOT_LEAST, HOT_SHARE, ascii_lower, stored
 
-HOT_SHARE = 10_000
-HOT_LEAST = 200
 # Leading characters by which the texts are range-partitioned.
 LEAD = 32
 # Rows that are equal in these columns are a run.

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.common import join_side, stored
+from martflow.llm.common import join_groups, join_side, stored
 from martflow.llm.components import connected_components
 
 QUADRUPLES = [q for q in combinations(range(8), 4) if q[0] ^ q[1] ^ q[2] ^ q[3] == 0]
@@ -127,19 +127,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS
     """
     marked = stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     groups = stored(marked.where(F.col("doc_id").isNotNull()).groupBy(F.col("fingerprint").alias("mark"))
-                    .agg(F.min("doc_id").alias("first")), "fingerprint-groups")
+                    .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "fingerprint-groups")
     pairs = near_fingerprints(groups.select("mark"), max_bits)
     ends = lambda side, name: groups.select(F.col("mark").alias(side), F.col("first").alias(name))
     links = pairs.join(ends("m1", "a"), "m1").join(ends("m2", "b"), "m2").select("a", "b")
-    same_id = marked.join(groups, marked["fingerprint"] == groups["mark"]).where(F.col("doc_id") != F.col("first"))
     repeated = (marked.groupBy("doc_id").agg(F.min("fingerprint").alias("m1"), F.max("fingerprint").alias("m2"))
                 .where(F.col("m1") != F.col("m2")).select("doc_id"))
-    bridges = same_id.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    bridges = marked.join(repeated, "doc_id", "left_semi").join(ends("fingerprint", "b"), "fingerprint").select(
+        F.col("doc_id").alias("a"), "b")
     components = connected_components(links.unionByName(bridges))
     labelled = groups.join(components, groups["first"] == components["node"], "left").select(
-        F.col("mark").alias("fingerprint"), F.coalesce("component_id", "first").alias("component_id"))
-    return (marked.join(join_side(stored(labelled, "labels")), "fingerprint", "left")
-            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+        F.col("mark").alias("fingerprint"), F.coalesce("component_id", "first").alias("component_id"), "n")
+    known = join_groups(marked.where(F.col("doc_id").isNotNull()), stored(labelled, "labels"), ["fingerprint"], "n")
+    return (known.unionByName(marked.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+            .select("doc_id", "fingerprint", "component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS, id_column: str = "doc_id",

@@ -88,13 +88,19 @@ def test_conversations_come_back_from_shared_tokens(spark, tmp_path):
              3: [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", control), ("assistant", control)],
              4: [("a\nrole\\", ""), ("assistant", "")], 5: [("user", "é" * 50)], 6: [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello")]}
     rows = [(c, i, role, text or None) for c, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    rows += [(None, 0, "user", "No id")] * 2
     packed = chat_tree.pack_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1), str(ranks))
     packed = packed.checkpoint()
-    read = {r.conv_id: r for r in chat_tree.read_conversations(packed, str(ranks)).collect()}
+    reading = chat_tree.read_conversations(packed, str(ranks))
+    encoding = chat_tree.load_encoding(str(ranks))
+    ranks.unlink()  # tasks must not need the file
+    found = reading.collect()
+    read = {r.conv_id: r for r in found}
+    assert [[tuple(t) for t in r.turns] for r in found if r.conv_id is None] == [[("user", "No id")]] * 2
     for c, turns in talks.items():
         assert [tuple(t) for t in read[c].turns] == turns
         assert "".join(read[c].trained) == "".join(text for role, text in turns if role == "assistant")
-    assert isinstance(chat_tree.load_encoding(str(ranks)), tiktoken.Encoding)
+    assert isinstance(encoding, tiktoken.Encoding)
 
 
 def test_archive_round_trip(spark):
