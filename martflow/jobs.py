@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, levels, load, master, prices,
-                                products, reports, sequences, sketches, star)
+from martflow.operators import (analytics, baskets, customers, enrich, forecast, ingest, levels, load, master, mistyped,
+                                prices, products, reports, sequences, sketches, star)
 from martflow.plans import catalog
 from martflow.session import run_dir
 from martflow.sources import landing as feeds
@@ -354,6 +354,16 @@ def sales_at_price_in_force(spark: SparkSession, folder: str) -> DataFrame:
     return prices.sales_at_price_in_force(facts(spark, folder), read_table(spark, folder, "products_data"))
 
 
+def enrich_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with the product row that was the latest one delivered when the line arrived."""
+    return prices.enrich_as_of_arrival(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products_data"))
+
+
+def likely_products_for_unmatched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unknown product id of the feed with the known products one typing error away."""
+    return mistyped.likely_products(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products_data"))
+
+
 def lasting_revenue_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a product's daily revenue moved to a level that lasted for at least 90 days."""
     return levels.lasting_revenue_changes(facts(spark, folder))

@@ -104,6 +104,19 @@ def in_ranges(column: str, ranges: Sequence[tuple[int, int]]) -> Column:
     return cond
 
 
+def near_keys(stored: DataFrame, source: DataFrame, column: str, nulls: bool = False) -> DataFrame:
+    """``stored`` without most rows whose ``column`` is not in ``source``, if it is a large table and a whole number.
+
+    Only the ranges of the column that ``source`` touches are read, and null rows if ``nulls`` is set.
+    """
+    integral = dict(source.dtypes).get(column) in ("bigint", "int", "smallint", "tinyint")
+    worth_pruning = integral and estimated_bytes(stored) > RANGE_PRUNING_BYTES
+    ranges = key_ranges(source, column) if worth_pruning else None
+    if not ranges:
+        return stored
+    return stored.where(in_ranges(column, ranges) | F.col(column).isNull() if nulls else in_ranges(column, ranges))
+
+
 def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[str],
                      bound: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
                      key_source: DataFrame | None = None) -> DataFrame:
@@ -120,13 +133,8 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
     candidates.
     """
     keys = list(keys)
-    stored_keys = stored.select(*keys)
     source = candidates if key_source is None else key_source
-    integral = dict(source.dtypes).get(keys[0]) in ("bigint", "int", "smallint", "tinyint")
-    worth_pruning = integral and estimated_bytes(stored_keys) > RANGE_PRUNING_BYTES
-    ranges = key_ranges(source, keys[0]) if worth_pruning else None
-    if ranges:
-        stored_keys = stored_keys.where(in_ranges(keys[0], ranges))
+    stored_keys = near_keys(stored.select(*keys), source, keys[0])
     if has_at_most(candidates if bound is None else bound, broadcast_rows):
         candidate_keys = source.select(*keys).dropDuplicates(keys)
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)

@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most
+from martflow.operators.keys import BROADCAST_ROWS, drop_stored_keys, first_per_key, has_at_most, near_keys
 from martflow.sources.files import path_exists
 
 # What a logged row is: the first of its key, one that overrules an earlier row, or the row that went for it.
@@ -76,9 +76,10 @@ class KeyedChanges:
     def _changes(self, rows: DataFrame, batch_id: int, bound: DataFrame, stored: DataFrame | None) -> DataFrame:
         fresh, overruling = rows, None
         if path_exists(self.spark, self.path):
-            # Only the log's rows with a key of this batch are aggregated and joined.
+            # Only the log's rows with a key of this batch are aggregated and joined; of a large
+            # log, only the ranges of the first key column that the batch touches are read.
             logged = self._log().where((F.col("batch_id") < batch_id) & (F.col("change") != WITHDRAWN))
-            touched = logged.alias("l").join(self._key_side(rows, bound), self._same_key("l", "k"), "left_semi")
+            touched = near_keys(logged, rows, self.keys[0], nulls=True).alias("l").join(self._key_side(rows, bound), self._same_key("l", "k"), "left_semi")
             standing = self._standing(touched).select(*rows.columns)
             pairs = (rows.select(F.struct("*").alias("new"))
                      .join(standing.select(F.struct("*").alias("old")), self._same_key("new", "old"), "left"))
