@@ -119,7 +119,7 @@ def near_keys(stored: DataFrame, source: DataFrame, column: str, nulls: bool = F
 
 def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[str],
                      bound: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
-                     key_source: DataFrame | None = None) -> DataFrame:
+                     key_source: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
     """The candidates whose key does not occur in ``stored`` (insert-ignore).
 
     The scan of a large stored table is limited to the ranges of the first key
@@ -130,7 +130,8 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
     also reduced with a broadcast semi-join on the candidate keys, so the stored
     table is never shuffled. ``key_source`` is any DataFrame holding every
     candidate key (a superset is fine), read instead of recomputing the
-    candidates.
+    candidates. A stored table in ``buckets`` of these keys is never shuffled:
+    many candidates go to its buckets.
     """
     keys = list(keys)
     source = candidates if key_source is None else key_source
@@ -140,6 +141,11 @@ def drop_stored_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[st
         hits = stored_keys.join(F.broadcast(candidate_keys), keys, "left_semi").dropDuplicates(keys)
         # hits is a subset of the candidate keys, so its size has the same bound.
         return candidates.join(F.broadcast(hits), keys, "left_anti")
+    if buckets:
+        # An anti-join would be planned before the candidates reach their buckets, and might then shuffle the stored keys.
+        held = stored_keys.withColumn("_held", F.lit(True))
+        joined = candidates.repartition(buckets, *keys).join(held, keys, "left")
+        return joined.where(F.col("_held").isNull()).select(*candidates.columns)
     return candidates.join(stored_keys, keys, "left_anti")
 
 

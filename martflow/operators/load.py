@@ -39,12 +39,13 @@ def load_order(keys: Sequence[str]) -> list[str]:
 
 def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, stored: DataFrame | None,
               keys: Sequence[str] = FACT_KEY, broadcast_rows: int = BROADCAST_ROWS,
-              masters: Masters | None = None, keep: Sequence[str] = ()) -> DataFrame:
+              masters: Masters | None = None, keep: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """The fact rows a load adds: one per key not yet in ``stored`` (None: empty table).
 
     ``masters`` (from ``prepare_masters``) replaces ``products`` and ``customers``
     when given, so a stream builds them once. ``keep`` (``received_at``, ``time_id``)
-    carries columns of the winning line along at the end.
+    carries columns of the winning line along at the end. ``buckets`` is the number of
+    buckets of ``keys`` that ``stored`` lies in, if any.
     """
     keys = list(keys)
     masters = masters or prepare_masters(products, customers, broadcast_rows)
@@ -57,7 +58,7 @@ def new_facts(lines: DataFrame, products: DataFrame, customers: DataFrame, store
     if stored is not None:
         # The raw line count bounds the candidate keys without computing them.
         winners = drop_stored_keys(winners, stored, keys, bound=lines, broadcast_rows=broadcast_rows,
-                                   key_source=lines)
+                                   key_source=lines, buckets=buckets)
     if masters.products_small:
         return enrich_with(winners, masters, keep, sample=lines)
     return winners.select(*FACT_COLUMNS, *keep)
