@@ -10,6 +10,9 @@ Only keys that occur again can hold repeated windows:
   cease to differ, and go into a suffix array. The longest earlier match of each
   suffix tells which of their windows occur in an earlier segment.
 
+A key that very many different segments share is first made longer by the bytes to
+either side of it, until few enough are left under each.
+
 Texts are never gathered: segments travel as hashes, and the bytes only of those
 first segments that share a key with different ones.
 """
@@ -17,10 +20,11 @@ first segments that share a key with different ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.common import join_side, stored
@@ -31,8 +35,12 @@ GRAM = 32
 # Columns of an aligned segment: windows start in the first REACH + 1, the key begins at column REACH.
 REACH = LENGTH - GRAM
 WIDTH = LENGTH + REACH
-# Segments in one suffix array, unless a single key has more.
+# Segments in one suffix array, or somewhat more to complete a key.
 ARRAY_ROWS = 20_000
+# Different segments under one key, beyond which it is made longer.
+KEY_ROWS = 20_000
+# Windows that are cut into segments at a time. That takes about 90 bytes of memory for each.
+PIECE = 1 << 22
 
 _random = np.random.default_rng(7)
 BYTES = _random.integers(0, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
@@ -93,12 +101,12 @@ def _segment_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-                key, content, start, low, high = segments(text)
-                if len(key):
+                for at in range(0, len(text) - LENGTH + 1, PIECE):
+                    key, content, start, low, high = segments(text[at:at + PIECE + LENGTH - 1])
                     n = len(key)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(n, doc)), pa.array(np.full(n, version)), *(pa.array(x.astype(t)) for x, t in (
-                            (key, np.int64), (content, np.int64), (start, np.int64), (low, np.int32), (high, np.int32)))],
+                            (key, np.int64), (content, np.int64), (start + at, np.int64), (low, np.int32), (high, np.int32)))],
                         ["doc", "version", "key", "content", "start", "low", "high"])
 
     return docs.mapInArrow(run, "doc long, version long, key long, content long, start long, low int, high int")
@@ -188,6 +196,57 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "version", "key", "start", "low", "high", "bytes"])
 
 
+def _copies(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The windows of all segments in ``rows`` but the first one of each content."""
+    copied = firsts.where("n > 1").select("key", "content", F.col("first.doc").alias("d"), F.col("first.version").alias("v"),
+                                          F.col("first.start").alias("s"))
+    return (rows.join(copied, ["key", "content"])
+            .where((F.col("doc") != F.col("d")) | (F.col("version") != F.col("v")) | (F.col("start") != F.col("s")))
+            .select("doc", "version", F.col("start").alias("begin"), (F.col("start") + F.col("high") - F.col("low") + 1).alias("end")))
+
+
+def _under_longer_keys(rows: DataFrame, size: int, more: int) -> DataFrame:
+    """Segments that share ``size`` bytes from column ``core``, filed under these and ``more`` bytes beside them.
+
+    Each window holds that many on one side at least. Those that do on the left go there, all others to the right.
+    """
+    first, last, core = F.col("low"), F.col("high"), F.col("core")
+
+    def side(right: bool, low: Column, high: Column, longer: Column, beside: Column) -> DataFrame:
+        added = F.substring("bytes", beside - first + 1, F.lit(more))
+        return rows.where(low <= high).select(
+            "doc", "version", F.xxhash64("key", F.lit(right), added).alias("key"), (F.col("start") + low - first).alias("start"),
+            low.alias("low"), high.alias("high"), F.substring("bytes", low - first + 1, high - low + LENGTH).alias("bytes"),
+            longer.alias("core"))
+
+    return (side(False, first, F.least(last, core - more), core - more, core - more)
+            .unionByName(side(True, F.greatest(first, core - more + 1), last, core, core + size)))
+
+
+def split_common_keys(pieces: DataFrame, common: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """``pieces`` with at most ``most`` segments under one key, and the repeated windows found on the way.
+
+    ``common`` lists the keys that have more. Their segments get longer keys, and of those that
+    become equal only the first stays. When a key is as long as a window, just one can be left.
+    """
+    done, found, size = [], [], GRAM
+    rows = pieces.withColumn("core", F.lit(REACH))
+    while common.count():
+        side = join_side(common)
+        done.append(rows.join(side, "key", "left_anti"))
+        more = (LENGTH - size + 1) // 2
+        longer = _under_longer_keys(rows.join(side, "key", "left_semi"), size, more)
+        size += more
+        longer = stored(longer.withColumn("content", F.xxhash64("low", "high", "bytes")), "longer-keys")
+        firsts = stored(longer.groupBy("key", "content").agg(
+            F.min(F.struct("doc", "version", "start", "low", "high", "bytes", "core")).alias("first"),
+            F.count(F.lit(1)).alias("n")), "first-under-longer-keys")
+        found.append(_copies(longer, firsts))
+        rows = firsts.select("key", "first.*")
+        common = stored(rows.groupBy("key").count().where(F.col("count") > most).select("key"), "common-keys")
+    return reduce(DataFrame.unionByName, [*done, rows]).drop("core"), reduce(DataFrame.unionByName, found) if found else None
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc, version, begin, end: starts of windows that occur earlier, as half-open ranges; ``docs`` has doc, version, text."""
     rows = stored(_segment_rows(docs), "segments")
@@ -195,21 +254,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     again = stored(rows.join(again, "key", "left_semi"), "repeated-segments")
     where = F.struct("doc", "version", "start", "low", "high")
     firsts = stored(again.groupBy("key", "content").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")), "first-segments")
-    copied = firsts.where("n > 1").select("key", "content", F.col("first.doc").alias("d"), F.col("first.version").alias("v"),
-                                          F.col("first.start").alias("s"))
-    copies = (again.join(copied, ["key", "content"])
-              .where((F.col("doc") != F.col("d")) | (F.col("version") != F.col("v")) | (F.col("start") != F.col("s")))
-              .select("doc", "version", F.col("start").alias("begin"), (F.col("start") + F.col("high") - F.col("low") + 1).alias("end")))
-    mixed = stored(firsts.groupBy("key").count().where("count > 1").select("key"), "mixed-keys")
+    copies = _copies(again, firsts)
+    mixed = stored(firsts.groupBy("key").count().where("count > 1"), "mixed-keys")
     wanted = stored(firsts.join(mixed, "key", "left_semi").groupBy("first.doc", "first.version").agg(
         F.collect_list(F.struct("key", "first.start", "first.low", "first.high")).alias("wanted")), "wanted-segments")
     cut = (docs.join(join_side(wanted, 200_000, lists="wanted"), ["doc", "version"]).select("doc", "version", "text", "wanted")
            .mapInArrow(_cut, "doc long, version long, key long, start long, low int, high int, bytes binary"))
-    pieces = stored(cut, "segment-bytes")
+    pieces, found = split_common_keys(stored(cut, "segment-bytes"), mixed.where(F.col("count") > KEY_ROWS).select("key"), KEY_ROWS)
     n_tasks = max(1, pieces.count() // ARRAY_ROWS)
     partial = (pieces.repartition(n_tasks, "key").sortWithinPartitions("key")
                .mapInArrow(_search, "doc long, version long, begin long, end long"))
-    return copies.unionByName(partial)
+    return reduce(DataFrame.unionByName, [copies, partial] + ([found] if found else []))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,41 @@ def test_hot_lines_are_found_without_a_window(documents, monkeypatch):
 
 
 def test_repeated_passages_match_brute_force(documents):
+    assert removed_as_by_brute_force(documents) > 1000
+
+
+@pytest.mark.parametrize("length", [40, 70, 95, 99, 130])
+def test_strings_in_many_surroundings_are_split(spark, monkeypatch, length):
+    # Made-up texts: one string between others that come in few and in many forms.
+    common = "".join(chr(97 + i * i % 23) for i in range(length))
+    before = [f"{i % 7} was said before " * 3 for i in range(60)]
+    after = [f" and {i % 5} thereafter" * 4 + str(i) for i in range(60)]
+    rows = [(i, f"{i}{b}{common}{a}") for i, (b, a) in enumerate(zip(before, after))]
+    docs = spark.createDataFrame(rows + [(99, (common + "!") * 9), (98, common + common)], "doc_id long, text string").coalesce(2)
+    sizes, search = [], repeats.split_common_keys
+
+    def split(*args):
+        pieces, found = search(*args)
+        assert found is not None
+        sizes.extend(r["count"] for r in pieces.groupBy("key").count().collect())
+        return pieces, found
+
+    monkeypatch.setattr(repeats, "split_common_keys", split)
+    monkeypatch.setattr(repeats, "KEY_ROWS", 4)
+    assert removed_as_by_brute_force(docs) > 500
+    assert max(sizes) <= 4
+
+
+def test_long_texts_are_cut_in_pieces(documents, monkeypatch):
+    texts = documents.where("doc_id < 40").selectExpr("doc_id AS doc", "0L AS version", "CAST(text AS binary) AS text")
+    whole = repeats._segment_rows(texts).count()
+    monkeypatch.setattr(repeats, "PIECE", 150)
+    assert repeats._segment_rows(texts).count() > whole
+    assert removed_as_by_brute_force(documents) > 1000
+
+
+def removed_as_by_brute_force(documents):
+    """Compares every row with a search for each window of its text; returns the number of bytes removed."""
     found = {doc: text.encode() for doc, text in texts(documents).items()}
     seen, expected = set(), {}
     for doc in sorted(found):
@@ -50,9 +85,9 @@ def test_repeated_passages_match_brute_force(documents):
             seen.add(window)
         expected[doc] = (len(data), len(gone), sum(i - 1 not in gone for i in gone), bytes(c for i, c in enumerate(data) if i not in gone))
     rows = [r for r in repeats.remove_repeats(documents).collect() if r.doc_id is not None]
-    assert sum(r.n_removed for r in rows) > 1000
     for r in rows:
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id]
+    return sum(r.n_removed for r in rows)
 
 
 @pytest.mark.parametrize("text", [[], [1], [2, 1, 2, 1, 2], [0] * 9, [3, 1, 2, 3, 1, 2, 3, 1, 0, 3, 1, 2]])
