@@ -33,6 +33,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def row_mark(id_column: str, *columns: str) -> Column:
+    """What tells rows apart for a verdict on ``columns``, also where ids are null or repeated. Rows with an id come first."""
+    content = [part for c in columns for part in (F.col(c), F.lit(0))]  # the numbers mark where a null is left out
+    return F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder that all executors share, and read again.
 

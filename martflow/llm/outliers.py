@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.common import SPACES, WORD, join_side, let, stored
+from martflow.llm.common import SPACES, WORD, join_side, let, row_mark, stored
 
 SYMBOLS = "#*$%&|<>"
 # Smallest spread of each part of the vector that counts: statistics that are
@@ -161,7 +161,8 @@ def judge(docs: DataFrame, cutoff: float = 21.0, min_words: int = 50, max_repeat
 
 
 def keep_good(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns. Rows without id are kept."""
-    verdicts = judge(docs, id_column=id_column, **options)
-    bad = stored(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias(id_column)).distinct(), "rejected")
-    return docs.join(join_side(bad), id_column, "left_anti")
+    """The documents that ``judge`` keeps, with all their columns. Rows with a null or repeated id are judged each."""
+    mark = row_mark(id_column, "lang", "source", "text")
+    verdicts = judge(docs.select(mark.alias("doc_id"), "lang", "source", "text"), **options)
+    bad = join_side(stored(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct(), "rejected"))
+    return docs.join(bad, mark == bad["_rejected"], "left_anti")

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.common import join_groups, join_side, stored
+from martflow.llm.common import join_groups, join_side, row_mark, stored
 from martflow.llm.components import connected_components
+from martflow.operators.keys import first_per_key
 
 QUADRUPLES = [q for q in combinations(range(8), 4) if q[0] ^ q[1] ^ q[2] ^ q[3] == 0]
 LEAST_SHARED = 5
@@ -145,8 +146,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id. Rows without id are kept."""
-    found = near_duplicates(docs, shingle, max_bits, id_column, text_column)
-    extra = stored(found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_column)).distinct(),
-                   "near-duplicates")
-    return docs.join(join_side(extra), id_column, "left_anti")
+    """One row of ``docs`` from each group of near-duplicates: the one with the smallest id.
+
+    Rows without id come after all others. Of rows with the same id, each text counts as a document.
+    """
+    mark = row_mark(id_column, text_column)
+    found = near_duplicates(docs.select(mark.alias("doc_id"), F.col(text_column).alias("text")), shingle, max_bits)
+    first = F.min(F.col("doc_id") == F.col("component_id")).alias("first")
+    others = stored(found.groupBy(F.col("doc_id").alias("_row")).agg(first, F.count(F.lit(1)).alias("n"))
+                    .where(~F.col("first") | (F.col("n") > 1)), "near-duplicates")
+    side = join_side(others.select("_row"))
+    kept = docs.join(side, mark == side["_row"], "left_anti")
+    repeated = others.where("first").select("_row")  # rows that occur several times and stay once
+    if not repeated.count():
+        return kept
+    side = join_side(repeated)
+    rows = docs.join(side, mark == side["_row"], "left_semi")
+    return kept.unionByName(first_per_key(rows, [id_column, text_column], [id_column]))

@@ -160,6 +160,31 @@ def test_mix_takes_each_sources_share(documents):
     assert mixed.columns == sized.columns and mixed.count() == sum(len(r.moments) for r in rows)
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_each(spark):
+    # Made-up texts: distinct prose, and lines of symbols that the rules reject.
+    prose = lambda i: " ".join(f"w{i}x{j * j % 89}" for j in range(80))
+    junk = "# % <> ** && $$ || " * 60
+    rows = [(i, prose(i), "en", "a", i) for i in range(20)] + [
+        (None, prose(50), "en", "a", 0), (None, junk, "en", "a", 0), (3, junk, "en", "a", 0), (None, prose(51), None, "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _rejected long").coalesce(2)
+    kept = outliers.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows if r[1] != junk)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up texts, some of them several times: with a null id, with the same id, and as whole rows.
+    text = lambda i: " ".join(f"w{i}x{j * j % 89}" for j in range(80))
+    rows = [(5, text(1), 1), (7, text(1), 0), (None, text(1), 0), (5, text(2), 0), (None, text(3), 2), (None, text(3), 1),
+            (8, text(4), 3), (8, text(4), 3), (8, text(4), 4), (9, None, 0), (None, "", 0), (10, text(5), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long").coalesce(2)
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    expected = [(5, text(1), 1), (5, text(2), 0), (None, text(3), 1), (8, text(4), 3), (9, None, 0), (10, text(5), None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("operator", [line_dedup.dedup_lines, simhash.near_duplicates, outliers.judge, repeats.remove_repeats])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents.limit(0)).count() == 0
