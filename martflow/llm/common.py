@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.session import run_dir
+from martflow.session import stored
+
+__all__ = ["ascii_lower", "join_groups", "join_side", "let", "row_mark", "stored"]
 
 # Words are runs of anything but these six ASCII white-space characters.
 SPACES = " \t\n\x0b\x0c\r"
@@ -39,17 +41,6 @@ def row_mark(id_column: str, *columns: str) -> Column:
     return F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder that all executors share, and read again.
-
-    Later steps start from these files: nothing upstream runs twice, and a lost
-    executor costs only its current tasks.
-    """
-    path = f"{run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_side(df: DataFrame, rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``rows`` rows, else as it is.
 

@@ -161,3 +161,27 @@ def test_customers_without_dated_orders_are_not_recent(spark):
                                   "order_id long, customer_id long, order_date string, total_sale int")
     rows = rfm(facts.selectExpr("order_id", "customer_id", "to_date(order_date) AS order_date", "total_sale")).collect()
     assert {r.customer_id: r.recency_days for r in rows} == {1: 0, 2: 60}
+
+
+def test_recommendations_are_the_best_products_not_bought(spark):
+    """Whatever the pieces in which products are scored, also for a customer who has bought most of them."""
+    import numpy as np
+    from martflow.operators.customers import _best_unbought, _item_pieces
+    rng = np.random.default_rng(3)
+    items = np.round(rng.normal(size=(700, 4)), 1)
+    items[300:330] = items[0]  # equal scores: the smaller id comes first
+    users = np.round(rng.normal(size=(6, 4)), 1)
+    bought = [[], [0, 5], list(range(690)), list(range(700)), [699], list(range(0, 700, 2))]
+    factors = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(items)], "id int, features array<float>")
+    tastes = spark.createDataFrame([(u, users[u].tolist(), bought[u]) for u in range(6)], "id int, features array<float>, bought array<int>")
+    scores = users.astype(np.float32) @ items.astype(np.float32).T
+    for size in (1_000, 250):
+        found = collections.defaultdict(list)
+        for piece in _item_pieces(factors, 700, size):
+            for r in tastes.mapInPandas(_best_unbought(piece, 5), "_u int, _i int, score float").collect():
+                found[r["_u"]].append((-r["score"], r["_i"]))
+        for u in range(6):
+            free = sorted(set(range(700)) - set(bought[u]), key=lambda i: (-scores[u, i], i))
+            got = [i for _, i in sorted(found[u])[:5]]
+            assert np.allclose(scores[u, got], scores[u, free[:5]]) and not set(got) & set(bought[u])
+            assert len(got) == min(5, len(free))
