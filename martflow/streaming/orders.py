@@ -1,93 +1,52 @@
 """Orders handed on once, as soon as no further line of them has arrived for a while.
 
-Each order's lines so far are kept in Spark's keyed state, with a timer that ends the
-order. A line that comes after the end finds the order closed and goes to the table of
-stragglers. Of a closed order only a mark is kept, for good, so nothing is handed on twice.
-The state lives in RocksDB on the executors' disks and in the checkpoint folder; a batch
-reads only the orders whose lines or timers it holds.
+Each micro-batch logs three tables in folders of its own: the orders that ended, the lines
+that came after their order had ended, and for each product of an order still open the
+line that counts so far. The next batch goes on from the open orders, and looks up which of
+its own orders ended before. All of this is joins and windows over whole batches, so an
+order costs no call of its own, and a replayed batch writes its folders again.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from martflow.operators.keys import BROADCAST_ROWS, has_at_most
+from martflow import schemas
+from martflow.operators.keys import BROADCAST_ROWS, first_per_key, has_at_most, near_keys
 from martflow.operators.master import CURRENT_PRODUCTS_SQL, product_master_current
-from martflow.schemas import ORDER_LINE_COLUMNS
+from martflow.schemas import FACT_KEY, ORDER_LINE_COLUMNS
 from martflow.streaming.facts import persisted
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Lines travel as JSON, in which ids stay exact also beside nulls; times are microseconds since 1970.
-LINE = "order_id long, order_date date, product_id long, quantity int, customer_id long, time_id string, received_at long"
+SPAN = ["first_received", "last_received"]
 
 
-class CompleteOrders(StatefulProcessor):
-    """Ends each order ``wait`` microseconds after its latest line.
+def _ended_before(spark: SparkSession, out: str, batch_id: int, arrived: DataFrame) -> DataFrame:
+    """The order_id of each order in ``arrived`` that an earlier batch handed on."""
+    ended = spark.read.schema("order_id long, batch_id int").parquet(f"{out}/orders").where(F.col("batch_id") < batch_id)
+    touched = arrived.select("order_id").distinct()
+    if has_at_most(arrived, BROADCAST_ROWS):
+        touched = F.broadcast(touched)
+    return near_keys(ended.select("order_id"), arrived, "order_id").join(touched, "order_id", "left_semi")
 
-    Returns, once for each product of an ended order, the line that counts (``completed``), and every straggler.
-    """
 
-    def __init__(self, wait: int):
-        self.wait = wait
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        # first, last: arrival of the first and the latest line; lines: the counting line of each product.
-        self.order = handle.getValueState("order", "closed boolean, first long, last long, lines string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = sorted((json.loads(line) for frame in rows for line in frame["line"]), key=lambda line: line["received_at"])
-        closed, first, last, lines = self.order.get() if self.order.exists() else (False, None, None, None)
-        lines, out = json.loads(lines or "{}"), []
-        for line in arrived:
-            received = line["received_at"]
-            if not closed and last is not None and received - last >= self.wait:
-                closed = True
-                out += self._ended(first, last, lines)
-            if closed:
-                out.append((False, None, None, json.dumps(line)))
-                continue
-            first, last = received if first is None else first, received
-            product = str(line.get("product_id"))
-            lines[product] = min(line, lines.get(product, line), key=_rank)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if closed:
-            self.order.update((True, None, None, None))
-        else:
-            self.order.update((False, first, last, json.dumps(lines)))
-            self.handle.registerTimer(-(-(last + self.wait) // 1000) - 1)
-        yield _frame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        _, first, last, lines = self.order.get()
-        self.order.update((True, None, None, None))
-        yield _frame(self._ended(first, last, json.loads(lines)))
-
-    def close(self) -> None:
-        pass
-
-    @staticmethod
-    def _ended(first: int, last: int, lines: dict) -> list[tuple]:
-        return [(True, first, last, json.dumps(line)) for line in lines.values()]
-
-
-def _rank(line: dict) -> tuple:
-    """Of a product's lines the one received first counts, then the smallest quantity, null first."""
-    quantity = line.get("quantity")
-    return line["received_at"], quantity is not None, quantity or 0
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    completed, first, last, line = zip(*rows) if rows else ((), (), (), ())
-    return pd.DataFrame({"completed": pd.Series(completed, dtype="bool"), "first_received": pd.Series(first, dtype="Int64"),
-                         "last_received": pd.Series(last, dtype="Int64"), "line": pd.Series(line, dtype="object")})
+def _staged(lines: DataFrame, wait: int, now: int) -> DataFrame:
+    """``lines`` with ``late`` (after the order's end), ``ended`` (at the moment ``now``) and the order's span up to its end.
+
+    An order ends ``wait`` microseconds after a line that no other follows until then. Rows
+    with ``closed`` set stand for orders that ended before; they have no times.
+    """
+    order = Window.partitionBy("order_id")
+    so_far = order.orderBy("last_received")
+    moment = F.unix_micros("last_received")
+    gap = F.coalesce(moment - F.lag(moment).over(so_far) >= wait, F.lit(False))
+    marked = lines.withColumn("_gap", F.col("closed") | gap).withColumn("late", F.max("_gap").over(so_far)).drop("_gap")
+    in_time = {c: F.when(~F.col("late"), F.col(c)) for c in SPAN}
+    spans = marked.withColumns({"_late": F.max("late").over(order), "_first": F.min(in_time["first_received"]).over(order),
+                                "_last": F.max(in_time["last_received"]).over(order)})
+    return spans.select(*ORDER_LINE_COLUMNS, "closed", "late", F.col("_first").alias("first_received"),
+                        F.col("_last").alias("last_received"),
+                        (F.col("_late") | (F.unix_micros("_last") + wait <= now)).alias("ended"))
 
 
 def stream_completed_orders(spark: SparkSession, lines: DataFrame, products: DataFrame, out: str, checkpoint: str,
@@ -96,39 +55,41 @@ def stream_completed_orders(spark: SparkSession, lines: DataFrame, products: Dat
 
     ``lines`` must come in the order of received_at. A line that arrives exactly ``hours`` after the
     one before it is too late. Orders go to ``{out}/orders`` (read them with ``completed_orders``), later
-    lines to ``{out}/stragglers``. Lines without order_id belong to no order and are left out.
-    Both tables have a folder for each micro-batch, which a replay of the batch writes again.
+    lines to ``{out}/stragglers``. Lines without order_id belong to no order and are left out, but
+    time passes with them too. ``out`` belongs to one ``checkpoint`` folder.
     """
     prices = product_master_current(products).select("product_id", "product_price")
     if has_at_most(products, BROADCAST_ROWS):
         prices = F.broadcast(prices)
-    line = F.struct(*[F.unix_micros(c).alias(c) if c == "received_at" else F.col(c) for c in ORDER_LINE_COLUMNS])
-    # The watermark stays a millisecond behind, so that further lines of the latest moment are not taken for late ones.
-    events = (lines.where("order_id IS NOT NULL").withWatermark("received_at", "1 millisecond")
-              .select("order_id", "received_at", F.to_json(line).alias("line")))
-    ended = events.groupBy("order_id").transformWithStateInPandas(
-        CompleteOrders(hours * 3_600_000_000), outputMode="Append", timeMode="EventTime",
-        outputStructType="completed boolean, first_received long, last_received long, line string")
+    open_schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.ORDER_LINES)}, " \
+                  "first_received timestamp, last_received timestamp"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("completed", F.timestamp_micros("first_received").alias("first_received"),
-                            F.timestamp_micros("last_received").alias("last_received"), F.from_json("line", LINE).alias("line"))
-        value = F.col("quantity") * F.col("product_price")
-        (rows.where("completed").select("first_received", "last_received", "line.*").join(prices, "product_id", "left")
-         .groupBy("order_id", "first_received", "last_received")
-         .agg(F.count(F.lit(1)).alias("products"), F.sum("quantity").alias("units"), F.sum(value).cast("decimal(28,2)").alias("order_value"))
-         .write.mode("overwrite").parquet(f"{out}/orders/batch_id={batch_id}"))
-        (rows.where("NOT completed").select("line.*").withColumn("received_at", F.timestamp_micros("received_at"))
-         .write.mode("overwrite").parquet(f"{out}/stragglers/batch_id={batch_id}"))
-
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, STATE_STORE)  # a query keeps the settings that it started with
-    try:
-        query = (ended.writeStream.foreachBatch(persisted(process)).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(provider, before)
+        now = batch.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+        arrived = batch.where("order_id IS NOT NULL").select(*ORDER_LINE_COLUMNS)
+        known = arrived.withColumns({c: F.col("received_at") for c in SPAN}).withColumn("closed", F.lit(False))
+        if batch_id:
+            still_open = spark.read.schema(open_schema).parquet(f"{out}/open/batch_id={batch_id - 1}")
+            ended = _ended_before(spark, out, batch_id, arrived).withColumn("closed", F.lit(True))
+            known = (known.unionByName(still_open.withColumn("closed", F.lit(False)))
+                     .unionByName(ended, allowMissingColumns=True))
+        staged = _staged(known, hours * 3_600_000_000, now).persist()
+        try:
+            counting = first_per_key(staged.where("NOT late").drop("closed", "late"), FACT_KEY, ["received_at", "quantity"])
+            value = F.col("quantity") * F.col("product_price")
+            (counting.where("ended").join(prices, "product_id", "left").groupBy("order_id", *SPAN)
+             .agg(F.count(F.lit(1)).alias("products"), F.sum("quantity").alias("units"),
+                  F.sum(value).cast("decimal(28,2)").alias("order_value"))
+             .write.mode("overwrite").parquet(f"{out}/orders/batch_id={batch_id}"))
+            (staged.where("late AND NOT closed").select(*ORDER_LINE_COLUMNS)
+             .write.mode("overwrite").parquet(f"{out}/stragglers/batch_id={batch_id}"))
+            (counting.where("NOT ended").drop("ended")
+             .write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}"))
+        finally:
+            staged.unpersist()
+
+    query = (lines.writeStream.foreachBatch(persisted(process)).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
