@@ -155,3 +155,13 @@ def test_a_rebuild_replaces_the_table_that_readers_see(spark, data_root):
         assert spark.table("rebuilt_facts").count() == second > first
     finally:
         spark.sql("DROP VIEW IF EXISTS rebuilt_facts")
+
+
+def test_whole_tables_are_written_by_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    facts = read_table(spark, f"{data_root}/sf0.001", "warehouse_facts")
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 200)
+    path = f"{run_dir(spark, 't-whole')}/facts"
+    load.write_whole_table(facts, path)
+    written = spark.read.parquet(path).groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().collect()
+    assert len(written) > 8 and max(r["count"] for r in written) < 2 * 200
+    assert load.read_facts(spark, path).exceptAll(facts).isEmpty() and load.read_facts(spark, path).count() == facts.count()
