@@ -280,8 +280,9 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def restate_fact_names(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the facts with the masters' current names in a new folder and returns them."""
     target = f"{run_dir(spark, 'restated')}/facts"
-    load.write_facts(star.restate_names(facts(spark, folder), read_table(spark, folder, "products_data"),
-                                        read_table(spark, folder, "customers_data")), target, mode="errorifexists")
+    stored = facts(spark, folder)
+    restated = star.restate_names(stored, read_table(spark, folder, "products_data"), read_table(spark, folder, "customers_data"))
+    load.write_whole_table(restated, target, tasks=load.tasks_for(stored))
     return read_facts(spark, target)
 
 
