@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martflow.operators.keys import estimated_bytes
 from martflow.streaming.facts import ingested_table
 
-FILE_BYTES = 256 << 20
+# One task sorts the rows of a file, which take several times this size in memory.
+FILE_BYTES = 128 << 20
 # Each column's values are put into 2^BITS steps of about equal numbers of rows.
 BITS = 6
 
