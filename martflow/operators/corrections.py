@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martflow.operators.keys import BROADCAST_ROWS, has_at_most
 from martflow.operators.load import LOAD_FACTS_SQL, write_facts
 from martflow.schemas import FACT_KEY
+from martflow.session import stored
 
 
 def last_quantities(lines: DataFrame) -> DataFrame:
@@ -27,13 +28,17 @@ def correct_quantities(spark: SparkSession, facts: DataFrame, lines: DataFrame,
 
     A fact is corrected where its quantity is null or differs from the last one sent for its key.
     Its sale amount becomes that quantity times the fact's own price. All other facts and columns
-    stay as they are, and a second run over the new table corrects nothing. The facts are
-    scanned but not shuffled as long as at most ``broadcast_rows`` lines bound the keys to look up.
+    stay as they are, and a second run over the new table corrects nothing. With more than
+    ``broadcast_rows`` lines, only the facts' keys and quantities are shuffled, to find the keys to
+    correct; whole facts are shuffled only if there are more than ``broadcast_rows`` of these.
     """
     last = last_quantities(lines)
-    if has_at_most(lines, broadcast_rows):
-        last = F.broadcast(last)
     differs = F.col("last_quantity").isNotNull() & ~F.col("quantity").eqNullSafe(F.col("last_quantity"))
+    if not has_at_most(lines, broadcast_rows):
+        last = stored(facts.select(*FACT_KEY, "quantity").join(last, FACT_KEY).where(differs).drop("quantity").distinct(),
+                      "last-quantities")
+    if has_at_most(last, broadcast_rows):
+        last = F.broadcast(last)
     joined = facts.join(last, FACT_KEY, "left").withColumn("_differs", differs)
     new_total = (F.col("last_quantity") * F.col("product_price")).cast("decimal(18,2)")
     write_facts(joined.withColumns({"quantity": F.when(F.col("_differs"), F.col("last_quantity")).otherwise(F.col("quantity")),

@@ -74,3 +74,17 @@ def test_corrections_change_only_what_differs(spark, folder):
     assert corrected.count() == loaded.count()
     assert corrected.exceptAll(loaded).count() == found.count()
     assert corrections.correct_quantities(spark, corrected, lines, f"{out}/again", broadcast_rows=1).count() == 0
+
+
+def test_many_lines_leave_the_facts_in_place(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    facts, lines = (read_table(spark, folder, t) for t in ("warehouse_facts", "order_lines"))
+    out = run_dir(spark, "t-corrections-large")
+    want = corrections.correct_quantities(spark, facts, lines, f"{out}/small")
+    few = max(want.count(), 1)
+    assert few < lines.count()
+    found = corrections.correct_quantities(spark, facts, lines, f"{out}/large", broadcast_rows=few)
+    assert normalized(found.collect()) == normalized(want.collect())
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    large, small = (spark.read.parquet(f"{out}/{t}") for t in ("large", "small"))
+    assert large.exceptAll(small).isEmpty() and large.count() == facts.count()
