@@ -15,10 +15,8 @@ looks like a control token stays text, so every text is decoded exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import repeat
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Segmentations with and without skipped merges that a Python worker remembers, and the longest word it remembers them for.
-MEMORY_WORDS = 800_000
+# Segmentations that a Python worker remembers, with and without skipped merges each (up to twice as many: about 100 MB),
+# and the longest word it remembers them for.
+MEMORY_WORDS = 100_000
 MEMORY_LENGTH = 24
 # Longest word whose agenda is searched in full for each merge.
 SHORT_WORD = 200
@@ -54,9 +53,9 @@ def load_vocabulary(model_file: str) -> tuple[dict[str, int], list[int]]:
     return dict(ordered), [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def skipped_numbers(key: int, n: int, skip_below: int) -> list[int]:
+def skipped_numbers(key: int, n: int, skip_below: int) -> np.ndarray:
     """Which of the numbers below ``n`` have a hash with ``key`` whose upper half is less than ``skip_below``."""
-    found: list[int] = []
+    found = [np.zeros(0, np.int64)]
     for start in range(0, n if skip_below else 0, CHUNK):
         # The finalizer of SplitMix64, whose n-th state is key + n * 0x9E3779B97F4A7C15.
         x = np.arange(start, min(n, start + CHUNK), dtype=np.uint64)
@@ -67,8 +66,50 @@ def skipped_numbers(key: int, n: int, skip_below: int) -> list[int]:
         x ^= x >> np.uint64(27)
         x *= np.uint64(0x94D049BB133111EB)
         x ^= x >> np.uint64(31)
-        found += (np.flatnonzero(x >> np.uint64(32) < np.uint64(skip_below)) + start).tolist()
-    return found
+        found.append(np.flatnonzero(x >> np.uint64(32) < np.uint64(skip_below)) + start)
+    return np.concatenate(found)
+
+
+class _Symbols(dict):
+    """The number of each character of the vocabulary; others get numbers beyond those of all pairs."""
+
+    def __init__(self, numbers: dict[str, int], beyond: int):
+        super().__init__(numbers)
+        self.beyond = beyond
+
+    def __missing__(self, character: str) -> int:
+        return self.beyond + ord(character)
+
+
+class _Tokens(dict):
+    """The packed token ids of each symbol; for characters outside the vocabulary those of their bytes."""
+
+    def __init__(self, packed: dict[int, bytes], beyond: int, of_bytes: Callable[[str], bytes]):
+        super().__init__(packed)
+        self.beyond, self.of_bytes = beyond, of_bytes
+
+    def __missing__(self, symbol: int) -> bytes:
+        return self.of_bytes(chr(symbol - self.beyond))
+
+
+class _Memory(dict):
+    """Remembers what was used of late; what is not known reads as None.
+
+    Once it is full, entries move to ``older``, and those that are not used until it is full again are forgotten.
+    """
+
+    older: dict = {}
+
+    def __missing__(self, key: object) -> tuple | None:
+        known = self.older.get(key)
+        if known:
+            self[key] = known
+        return known
+
+    def tidy(self) -> None:
+        if len(self) > MEMORY_WORDS:
+            self.older = dict(self)
+            self.clear()
 
 
 class Segmenter:
@@ -82,52 +123,58 @@ class Segmenter:
         # Words are encoded one by one unless a piece spans the space or newline between them.
         spans = any("\n" in p or " " in p.lstrip(" ") for p in pieces)
         self.words = re.compile(r"(?s).+" if spans else r" +[^ \n]*|\n|[^ \n]+").findall
-        # What became of a word: the number of its candidates, its ids and its merges; with skipped candidates, by their numbers too.
-        self.whole: dict[str, tuple[int, tuple[int, ...], bytes]] = {}
-        self.cut: dict[tuple[str, tuple[int, ...]], tuple[int, tuple[int, ...]]] = {}
-
-    def encode_word(self, word: str, taken: int, skips: Sequence[int], k: int, start: bytes = b"") -> tuple[int, tuple[int, ...], bytes]:
-        """The number of candidates taken after the word, if it was ``taken`` before, its token ids and its merges.
-
-        ``skips`` are the numbers of the candidates to skip, rising; those before the k-th are past.
-        ``start`` holds merges that are known to come first.
+        # Short words are merged as numbers: a piece's is its rank, and a pair's key is left * width + right.
+        numbers = dict(self.ranks)
+        for character in sorted(set("".join(pieces))):
+            numbers.setdefault(character, len(numbers))
+        self.width = width = len(numbers)
+        self.pairs = {numbers[piece[:i]] * width + numbers[piece[i:]]: rank for piece, rank in self.ranks.items()
+                      for i in range(1, len(piece)) if piece[:i] in numbers and piece[i:] in numbers}
+        self.symbols = _Symbols({c: n for c, n in numbers.items() if len(c) == 1}, width * width)
+        self.tokens = _Tokens({n: self.packed(part) for part, n in numbers.items()}, width * width, self.packed)
+        # What became of a word: the number of its candidates, its packed ids and its merges.
+        self.whole: dict[str, tuple[int, bytes, bytes]] = _Memory()
+        # The same for a word with skipped candidates: a byte for each, its number in the word and one.
+        self.cut: dict[tuple[str, int], tuple[int, bytes]] = _Memory()
+
+    def packed(self, part: str) -> bytes:
+        """The ids of a piece, or of the bytes of a character outside the vocabulary, as 32-bit numbers."""
+        return np.array([self.ids[part]] if part in self.ids else [self.byte_ids[b] for b in part.encode()], np.int32).tobytes()
+
+    def encode_word(self, word: str, taken: int, marks: bytes, start: bytes = b"") -> tuple[int, bytes, bytes]:
+        """The number of candidates taken after the word, if it was ``taken`` before, its packed ids and its merges.
+
+        ``marks`` has a 1 for each candidate of the document to skip. ``start`` holds merges that are known to come first.
         """
-        if len(word) <= SHORT_WORD:
-            parts, taken, merges = self._merged(word, taken, skips, k, start)
-        else:
-            (parts, taken), merges = self._merged_long(word, taken, skips, k), b""
-        ids = tuple(map(self.ids.get, parts))
-        if None in ids:  # characters outside the vocabulary
-            ids = tuple(i for part, piece in zip(parts, ids)
-                        for i in ((piece,) if piece is not None else [self.byte_ids[b] for b in part.encode()]))
-        return taken, ids, merges
-
-    def _merged(self, word: str, taken: int, skips: Sequence[int], k: int, start: bytes) -> tuple[list[str], int, bytes]:
-        """The word's pieces. The agenda is a list with the rank of each neighbouring pair."""
-        rank_of, none = self.ranks.get, len(self.ranks)
-        parts, skip, merges = list(word), skips[k], list(start)
+        if len(word) > SHORT_WORD:
+            parts, taken = self._merged_long(word, taken, marks)
+            return taken, b"".join(map(self.packed, parts)), b""
+        pair_of, width, none = self.pairs.get, self.width, len(self.ranks)
+        parts, merges = list(map(self.symbols.__getitem__, word)), list(start)
         for i in start:
-            parts[i] += parts.pop(i + 1)
+            parts[i] = pair_of(parts[i] * width + parts.pop(i + 1))
         taken += len(start)
-        agenda = list(map(rank_of, map(add, parts, parts[1:]), repeat(none)))
-        while agenda and (rank := min(agenda)) < none:
+        skip = marks.find(1, taken)
+        # The agenda has the rank of each neighbouring pair, and one more entry so that it is never empty.
+        agenda = [pair_of(left * width + right, none) for left, right in zip(parts, parts[1:])]
+        agenda.append(none)
+        while (rank := min(agenda)) < none:
             i = agenda.index(rank)
             taken += 1
             if taken - 1 == skip:
-                agenda[i], k = none, k + 1
-                skip = skips[k]
+                agenda[i], skip = none, marks.find(1, taken)
                 continue
             merges.append(i)
-            parts[i] += parts.pop(i + 1)
-            del agenda[i]
+            parts[i] = rank
+            del parts[i + 1], agenda[i]
             if i:
-                agenda[i - 1] = rank_of(parts[i - 1] + parts[i], none)
-            if i < len(agenda):
-                agenda[i] = rank_of(parts[i] + parts[i + 1], none)
-        return parts, taken, bytes(merges)
+                agenda[i - 1] = pair_of(parts[i - 1] * width + rank, none)
+            if i + 1 < len(parts):
+                agenda[i] = pair_of(rank * width + parts[i + 1], none)
+        return taken, b"".join(map(self.tokens.__getitem__, parts)), bytes(merges)
 
-    def _merged_long(self, word: str, taken: int, skips: Sequence[int], k: int) -> tuple[list[str], int]:
-        """The same for a text without breaks, however long: the agenda is a heap."""
+    def _merged_long(self, word: str, taken: int, marks: bytes) -> tuple[list[str], int]:
+        """The pieces of a text without breaks, however long: the agenda is a heap."""
         rank_of, n = self.ranks.get, len(word)
         # ends[i] is where the symbol starting at i ends, 0 once it is merged away; starts leads back from an end.
         ends, starts = list(range(1, n + 1)), list(range(-1, n))
@@ -139,8 +186,7 @@ class Segmenter:
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two symbols has changed
             taken += 1
-            if taken - 1 == skips[k]:
-                k += 1
+            if marks[taken - 1:taken] == b"\1":
                 continue
             ends[left], ends[middle], starts[end] = end, 0, left
             if left and (rank := rank_of(word[starts[left]:end])) is not None:
@@ -153,57 +199,62 @@ class Segmenter:
             at = ends[at]
         return parts, taken
 
-    def skips(self, text: str, document: object, reach: int = MOST_CANDIDATES) -> list[int]:
+    def skips(self, text: str, document: object, reach: int = MOST_CANDIDATES) -> np.ndarray:
         """The numbers of the candidates to skip among the text's first ``reach`` per character."""
         key = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(str(document).encode(), self.seed))
         return skipped_numbers(key, reach * len(text), self.skip_below)
 
-    def encode(self, text: str, document: object = None, reach: int = 1) -> list[int]:
+    def encode(self, text: str, document: object = None) -> list[int]:
         """Token ids of ``text``. Which merges are skipped follows from the text and the id ``document``."""
+        return self.encode_array(text, document).tolist()
+
+    def encode_array(self, text: str, document: object = None, reach: int = 1) -> np.ndarray:
+        """The same as an array of 32-bit numbers."""
         if not text:
-            return []
-        skips = self.skips(text, document, reach)
-        skips.append(1 << 62)
-        whole, cut, ids, taken, k = self.whole, self.cut, [], 0, 0
-        skip = skips[0]
+            return np.zeros(0, np.int32)
+        most = reach * len(text)
+        marked = np.zeros(most + 1, np.uint8)
+        marked[self.skips(text, document, reach)] = 1
+        marked[most] = 1  # no text that is done by then takes this one
+        marks = marked.tobytes()
+        whole_of, cut_of, next_skip = self.whole.__getitem__, self.cut.__getitem__, marks.find
+        found: list[bytes] = []
+        taken, skip = 0, next_skip(1)
         for word in self.words(" " + text):
-            known, own, merges = whole.get(word), (), b""
+            known, start = whole_of(word), b""
             if known:
                 after = taken + known[0]
                 if after <= skip:
                     taken = after
-                    ids += known[1]
+                    found.append(known[1])
                     continue
-                merges = known[2]
-                while known and skips[k] < taken + known[0]:
-                    own += (skips[k] - taken,)
-                    k += 1
-                    known = cut.get((word, own))
-                skip = skips[k]
+                # Up to the first skipped candidate, the merges are those of the word without any.
+                start, own, later = known[2][:skip - taken], 0, skip
+                while known and later < taken + known[0]:
+                    own = own << 8 | later - taken + 1
+                    later = next_skip(1, later + 1)
+                    known = cut_of((word, own))
                 if known:
-                    taken += known[0]
-                    ids += known[1]
+                    taken, skip = taken + known[0], later
+                    found.append(known[1])
                     continue
-            k -= len(own)
-            # Up to the first skipped candidate, the merges are those of the word without any.
-            after, found, merges = self.encode_word(word, taken, skips, k, merges[:own[0]] if own else b"")
-            own = ()
-            while skips[k] < after:
-                own += (skips[k] - taken,)
-                k += 1
-            if len(word) <= MEMORY_LENGTH:
+            after, ids, merges = self.encode_word(word, taken, marks, start)
+            own = 0
+            while -1 < skip < after:
+                own = own << 8 | skip - taken + 1
+                skip = next_skip(1, skip + 1)
+            if len(word) <= MEMORY_LENGTH and after <= most:
                 if own:
-                    cut[word, own] = after - taken, found
+                    self.cut[word, own] = after - taken, ids
                 else:
-                    whole[word] = after - taken, found, merges
-            taken, skip = after, skips[k]
-            ids += found
-        if reach < MOST_CANDIDATES and taken > reach * len(text):  # rare: most texts have fewer candidates than characters
-            return self.encode(text, document, MOST_CANDIDATES)
-        for memory in (whole, cut):
-            if len(memory) > MEMORY_WORDS:
-                memory.clear()
-        return ids
+                    self.whole[word] = after - taken, ids, merges
+            taken = after
+            found.append(ids)
+        if reach < MOST_CANDIDATES and taken > most:  # rare: most texts have fewer candidates than characters
+            return self.encode_array(text, document, MOST_CANDIDATES)
+        self.whole.tidy()
+        self.cut.tidy()
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
@@ -247,10 +298,10 @@ def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int,
         for batch in batches:
             found, texts, tokens, start = [], [], 0, 0
             for row, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                ids = segmenter.encode(text.as_py() or "", doc_id)
-                found.append(np.array(ids, np.int32))
+                ids = segmenter.encode_array(text.as_py() or "", doc_id)
+                found.append(ids)
                 if decoded:
-                    texts.append(segmenter.decode(ids))
+                    texts.append(segmenter.decode(ids.tolist()))
                 tokens += len(ids)
                 if tokens >= BATCH_TOKENS or row == batch.num_rows - 1:
                     yield results(batch.column(0).slice(start, len(found)), found, texts)

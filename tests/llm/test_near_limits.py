@@ -69,3 +69,13 @@ def test_skipped_merges_match_a_plain_agenda(dropout):
     texts = ["internationalization and internationalization again, internationalization\n" * 6, "É▁ aaaaaaaaaaa  </s>", "x" * 40]
     for document, text in enumerate(texts * 2):
         assert segmenter.encode(text, document) == plain_agenda(text, document, vocabulary, dropout, 7)
+
+
+def test_memory_of_words_is_bounded_and_keeps_those_in_use(monkeypatch):
+    monkeypatch.setattr(merge_dropout, "MEMORY_WORDS", 50)
+    segmenter = merge_dropout.Segmenter(*merge_dropout.load_vocabulary(piece_model()), 0.1, 0)
+    for document in range(100):
+        segmenter.encode(" ".join(f"common word{document}x{i}" for i in range(10)), document)
+        assert " common" in segmenter.whole or " common" in segmenter.whole.older
+    for memory in (segmenter.whole, segmenter.cut):
+        assert len(memory) + len(memory.older) <= 2 * (50 + 20)
