@@ -25,6 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.merge_many import MOST_CANDIDATES, ManyTexts
+
 # Segmentations that a Python worker remembers, with and without skipped merges each (up to twice as many: about 100 MB),
 # and the longest word it remembers them for.
 MEMORY_WORDS = 100_000
@@ -33,10 +35,10 @@ MEMORY_LENGTH = 24
 SHORT_WORD = 200
 # Candidates whose hashes are computed at once.
 CHUNK = 1 << 15
-# Each merge removes one pair of neighbours and makes at most two new ones, so a character has fewer candidates than this.
-MOST_CANDIDATES = 3
 # Tokens after which a batch of results is handed over.
 BATCH_TOKENS = 1 << 20
+# Characters of the texts that are encoded side by side, or somewhat more to complete a text.
+BATCH_CHARACTERS = 1 << 23
 
 
 def load_vocabulary(model_file: str) -> tuple[dict[str, int], list[int]]:
@@ -216,11 +218,21 @@ class Segmenter:
         marked = np.zeros(most + 1, np.uint8)
         marked[self.skips(text, document, reach)] = 1
         marked[most] = 1  # no text that is done by then takes this one
-        marks = marked.tobytes()
+        taken, packed = self.encode_words(self.words(" " + text), 0, marked.tobytes())
+        if reach < MOST_CANDIDATES and taken > most:  # rare: most texts have fewer candidates than characters
+            return self.encode_array(text, document, MOST_CANDIDATES)
+        return np.frombuffer(packed, np.int32)
+
+    def encode_words(self, words: list[str], taken: int, marks: bytes) -> tuple[int, bytes]:
+        """The number of candidates taken after a text's last ``words``, if it was ``taken`` before, and their packed ids.
+
+        ``marks`` ends with a 1. If more candidates are taken than come before it, the ids are not right.
+        """
+        most = len(marks) - 1
         whole_of, cut_of, next_skip = self.whole.__getitem__, self.cut.__getitem__, marks.find
         found: list[bytes] = []
-        taken, skip = 0, next_skip(1)
-        for word in self.words(" " + text):
+        skip = next_skip(1, taken)
+        for word in words:
             known, start = whole_of(word), b""
             if known:
                 after = taken + known[0]
@@ -250,11 +262,9 @@ class Segmenter:
                     self.whole[word] = after - taken, ids, merges
             taken = after
             found.append(ids)
-        if reach < MOST_CANDIDATES and taken > most:  # rare: most texts have fewer candidates than characters
-            return self.encode_array(text, document, MOST_CANDIDATES)
         self.whole.tidy()
         self.cut.tidy()
-        return np.frombuffer(b"".join(found), np.int32)
+        return taken, b"".join(found)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
@@ -285,8 +295,8 @@ def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, kept = shared.value
         if not kept:
-            kept["segmenter"] = Segmenter(*vocabulary, dropout, seed)
-        segmenter = kept["segmenter"]
+            kept["texts"] = ManyTexts(Segmenter(*vocabulary, dropout, seed))
+        encode, decode = kept["texts"].encode, kept["texts"].segmenter.decode
 
         def results(doc_ids: pa.Array, found: list[np.ndarray], texts: list[str]) -> pa.RecordBatch:
             sizes = np.array([len(ids) for ids in found])
@@ -296,16 +306,21 @@ def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int,
                                               ["doc_id", "n_tokens", "ids", "decoded"][:3 + decoded])
 
         for batch in batches:
-            found, texts, tokens, start = [], [], 0, 0
-            for row, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                ids = segmenter.encode_array(text.as_py() or "", doc_id)
-                found.append(ids)
-                if decoded:
-                    texts.append(segmenter.decode(ids.tolist()))
-                tokens += len(ids)
-                if tokens >= BATCH_TOKENS or row == batch.num_rows - 1:
-                    yield results(batch.column(0).slice(start, len(found)), found, texts)
-                    found, texts, tokens, start = [], [], 0, row + 1
+            doc_ids, texts, characters, first = batch.column(0).to_pylist(), [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                texts.append(text.as_py() or "")
+                characters += len(texts[-1])
+                if characters < BATCH_CHARACTERS and row < batch.num_rows:
+                    continue
+                encoded, tokens, start = encode(texts, doc_ids[first:row]), 0, 0
+                for n, ids in enumerate(encoded, 1):
+                    tokens += len(ids)
+                    if tokens >= BATCH_TOKENS or n == len(encoded):
+                        found = encoded[start:n]
+                        yield results(batch.column(0).slice(first + start, len(found)), found,
+                                      [decode(ids.tolist()) for ids in found] if decoded else [])
+                        tokens, start = 0, n
+                texts, characters, first = [], 0, row
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(

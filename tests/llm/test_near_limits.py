@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from martflow.llm import embeddings, merge_dropout, warc
+from martflow.llm import embeddings, merge_dropout, merge_many, warc
 from martflow.llm.jobs import piece_model
 from martflow.session import run_dir
 
@@ -71,6 +71,22 @@ def test_skipped_merges_match_a_plain_agenda(dropout):
         assert segmenter.encode(text, document) == plain_agenda(text, document, vocabulary, dropout, 7)
 
 
+@pytest.mark.parametrize("few", [0, 5])
+def test_texts_side_by_side_match_a_plain_agenda(monkeypatch, few):
+    monkeypatch.setattr(merge_many, "FEW", few)
+    vocabulary = merge_dropout.load_vocabulary(piece_model())
+    segmenter = merge_dropout.Segmenter(*vocabulary, 0.3, 7)
+    texts = ["internationalization and\n\n  understanding " * n for n in range(9)] + ["É▁ aaaaaaaaaaa 漢字 😀 </s>", "y" * 70 + " end", "the"]
+    # By themselves these texts go through the memory of words, which only those that are left at the end may use.
+    alone = []
+    monkeypatch.setattr(segmenter, "encode_array", lambda text, document: alone.append(text) or np.array(plain_agenda(
+        text, document, vocabulary, 0.3, 7) if text else [], np.int32))
+    found = merge_many.ManyTexts(segmenter).encode(texts, list(range(len(texts))))
+    for document, (text, ids) in enumerate(zip(texts, found)):
+        assert ids.tolist() == (plain_agenda(text, document, vocabulary, 0.3, 7) if text else [])
+    assert {"", texts[-2]} <= set(alone) and len(alone) <= 4
+
+
 def test_memory_of_words_is_bounded_and_keeps_those_in_use(monkeypatch):
     monkeypatch.setattr(merge_dropout, "MEMORY_WORDS", 50)
     segmenter = merge_dropout.Segmenter(*merge_dropout.load_vocabulary(piece_model()), 0.1, 0)
