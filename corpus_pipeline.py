@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_tokens and ids of every document in the mix."""
-    return merge_dropout.encode_documents(docs, jobs.piece_model(), jobs.DROPOUT)
+    # Small batches, as the stages before leave less memory for this one.
+    return merge_dropout.encode_documents(docs, jobs.piece_model(), jobs.DROPOUT, batch_characters=1 << 21)
 
 
 STAGES = [

@@ -271,13 +271,15 @@ class Segmenter:
 
 
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text",
+                     batch_characters: int = BATCH_CHARACTERS) -> DataFrame:
     """doc_id, n_tokens and ids of every row. A null or empty text has no tokens; repeated rows are all encoded.
 
     Every occurrence of a word is cut anew; rows with equal id and text are cut
-    alike. Without dropout the ids are those of SentencePiece.
+    alike. Without dropout the ids are those of SentencePiece. Fewer ``batch_characters``
+    take less memory and more time; the ids stay the same.
     """
-    return _map_documents(docs, model_file, dropout, seed, id_column, text_column, False)
+    return _map_documents(docs, model_file, dropout, seed, id_column, text_column, False, batch_characters)
 
 
 def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
@@ -287,7 +289,7 @@ def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int
 
 
 def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int, id_column: str,
-                   text_column: str, decoded: bool) -> DataFrame:
+                   text_column: str, decoded: bool, batch_characters: int = BATCH_CHARACTERS) -> DataFrame:
     # The vocabulary has a fixed size, about a megabyte. Python workers keep what was broadcast, so the
     # segmenter put beside it remembers words from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast((load_vocabulary(model_file), {}))
@@ -310,7 +312,7 @@ def _map_documents(docs: DataFrame, model_file: str, dropout: float, seed: int,
             for row, text in enumerate(batch.column(1), 1):
                 texts.append(text.as_py() or "")
                 characters += len(texts[-1])
-                if characters < BATCH_CHARACTERS and row < batch.num_rows:
+                if characters < batch_characters and row < batch.num_rows:
                     continue
                 encoded, tokens, start = encode(texts, doc_ids[first:row]), 0, 0
                 for n, ids in enumerate(encoded, 1):
